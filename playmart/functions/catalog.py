@@ -56,7 +56,10 @@ def _epoch_ms_text(text: Column) -> Column:
 
 
 def _lenient_time_text(text: Column) -> Column:
-    """Leading 'y-M-d H:m:s', overflowing fields rolled over, as 'yyyy-MM-dd HH:mm:ss'."""
+    """Leading 'y-M-d H:m:s', overflowing fields rolled over, as 'yyyy-MM-dd HH:mm:ss'.
+
+    Null unless the rolled-over time falls in years 1 to 9999.
+    """
 
     def g(i):
         return F.regexp_extract(text, _LENIENT_TIME, i).try_cast("int")
@@ -65,7 +68,11 @@ def _lenient_time_text(text: Column) -> Column:
     shift = F.make_interval(
         F.lit(0), g(2) - 1, F.lit(0), g(3) - 1, g(4), g(5), g(6).cast("decimal(18,6)")
     )
-    return F.when(text.rlike(_LENIENT_TIME), F.substring((base + shift).cast("string"), 1, 19))
+    ts = base + shift
+    return F.when(
+        text.rlike(_LENIENT_TIME) & F.year(ts).between(1, 9999),
+        F.substring(ts.cast("string"), 1, 19),
+    )
 
 
 def post_time(text: Column) -> Column:
