@@ -14,7 +14,6 @@ NO_ALBUM = "暂无专辑"
 _MIN_EPOCH_MS = -62135596800000
 _MAX_EPOCH_MS = 253402300800000
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # A leading 'y-M-d H:m:s' with a 1-4 digit year and 1-2 digit fields.
 _LENIENT_TIME = (
@@ -51,7 +50,8 @@ def _epoch_ms_text(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (UTC) of epoch-millisecond text, null when not printable."""
     ms = text.try_cast("double")
     in_range = (ms >= F.lit(_MIN_EPOCH_MS)) & (ms < F.lit(_MAX_EPOCH_MS))
-    ts = F.timestamp_add("MILLISECOND", ms.try_cast("bigint"), _EPOCH)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    ts = F.timestamp_add("MILLISECOND", ms.try_cast("bigint"), epoch)
     return F.when(in_range, F.substring(ts.cast("string"), 1, 19))
 
 
