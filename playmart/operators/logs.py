@@ -23,13 +23,23 @@ REASON_FIELD_COUNT = "field_count"
 REASON_BAD_PAYLOAD = "bad_payload"
 
 
+def _once(expr: Column, name: str) -> Column:
+    """Evaluate ``expr`` once per row as the output of a one-element generator.
+
+    Catalyst inlines a projected expression into every filter pushed through
+    the projection, so a costly split or JSON parse referenced by several
+    filters would run several times per line.  A generator's output is never
+    inlined: filters on it stay above it and see the computed value, while
+    filters on other columns (the day, the record type) still reach the scan.
+    """
+    return F.explode(F.array(expr)).alias(name)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """``data_dt, value, fields, n_fields`` for every line."""
-    return (
-        lines.select("data_dt", "value")
-        .withColumn("fields", split_log_line(F.col("value")))
-        .withColumn("n_fields", F.size("fields").cast("int"))
-    )
+    return lines.select(
+        "data_dt", "value", _once(split_log_line(F.col("value")), "fields")
+    ).withColumn("n_fields", F.size("fields").cast("int"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -51,10 +61,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Columns: ``data_dt, value, n_fields, log_type, payload, play, reason``;
     ``play`` is set only for play-like types, ``reason`` only for rejects.
+    Each line is split once and each play-like payload parsed once.
     """
-    split = split_lines(lines)
     accepted = F.col("n_fields") == FIELD_COUNT
-    typed = split.select(
+    typed = split_lines(lines).select(
         "data_dt",
         "value",
         "n_fields",
@@ -62,8 +72,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(accepted, F.get("fields", 3)).alias("payload"),
     )
     play_like = F.col("log_type").contains(PLAY_TYPE)
-    parsed = typed.withColumn(
-        "play", F.when(play_like, parse_play_payload(F.col("payload")))
+    parsed = typed.select(
+        "*", _once(F.when(play_like, parse_play_payload(F.col("payload"))), "play")
     )
     reason = (
         F.when(F.col("n_fields") != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))

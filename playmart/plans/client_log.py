@@ -93,12 +93,7 @@ def _write_day_outputs(ctx: JobContext, classified: DataFrame, days: list[str],
         else:
             wh.overwrite_partitions(play_rows, PLAYS_TABLE)
             wh.overwrite_partitions(reject_rows, REJECTS_TABLE)
-            (
-                records.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("data_dt", "log_type")
-                .parquet(wh.path(ARCHIVE_TABLE))
-            )
+            wh.overwrite_partitions(records, ARCHIVE_TABLE, ("log_type",))
     finally:
         classified.unpersist()
     wh.mark_finished(INGEST_JOB, "ingest", days)
@@ -122,6 +117,16 @@ def stored_plays(ctx: JobContext) -> DataFrame:
     return ctx.warehouse.read(PLAYS_TABLE, PLAYS)
 
 
+def plays_of_days(ctx: JobContext, days: list[str]) -> DataFrame:
+    """Stored plays of ``days``, ingesting first the days no run has ingested.
+
+    The raw lines are parsed once at ingestion; later jobs scan the columnar
+    plays table, pruned to the partitions they need.
+    """
+    ensure_ingested(ctx, days)
+    return stored_plays(ctx).where(F.col("data_dt").isin(days))
+
+
 def ingest_day(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Ingest one day (default: the latest) and return its stored plays."""
     ctx = JobContext(spark, tables_dir)

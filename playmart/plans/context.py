@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.logs import classify_lines, plays
 from playmart.operators.songs import song_dimension
 from playmart.operators.users import CHANNELS, user_accounts
-from playmart.sources.tables import read_table, resolve_day
+from playmart.sources.tables import read_table, resolve_day, spread_small_input
 from playmart.sources.warehouse import Warehouse
 
 
@@ -25,9 +25,10 @@ class JobContext:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    @property
+    @cached_property
     def client_log(self) -> DataFrame:
-        return self.table("client_log").select("data_dt", "value")
+        """Raw log lines, spread over the cluster before parsing when under-split."""
+        return spread_small_input(self.table("client_log").select("data_dt", "value"))
 
     @property
     def logins(self) -> DataFrame:

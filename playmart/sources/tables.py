@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives as fewer partitions than the session's parallelism.
+
+    An unsplittable file (one compressed archive a day, one Parquet row group)
+    is read by a single task, which would then do all the parsing alone.  A
+    round-robin repartition spreads the lines first.  Inputs that already come
+    in many splits, as on a cluster, are returned unchanged, so no shuffle is
+    added there.  Filters still reach the scan through the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def resolve_day(df: DataFrame, day: str | None, column: str = "data_dt") -> str:
     """The run day: ``day`` when given, else the latest day key present in ``df``.
 

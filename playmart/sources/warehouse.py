@@ -61,12 +61,19 @@ class Warehouse:
         """
         df.drop("data_dt").write.mode("overwrite").parquet(self.partition_path(table, day))
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace exactly the ``data_dt`` partitions present in ``df`` (dynamic overwrite)."""
+    def overwrite_partitions(self, df: DataFrame, table: str, extra_partition_cols: tuple = ()) -> None:
+        """Replace exactly the ``data_dt`` partitions present in ``df`` (dynamic overwrite).
+
+        Rows are rebalanced on the partition columns first: each partition is
+        written by few tasks (few files), and adaptive execution splits a
+        partition that is too large across several tasks.
+        """
+        cols = ("data_dt", *extra_partition_cols)
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *cols)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("data_dt")
+            .partitionBy(*cols)
             .parquet(self.path(table))
         )
 
