@@ -118,3 +118,5 @@ SELECT data_dt, count(*) AS n_late,
 FROM logins WHERE CAST(login_tm AS DATE) < CAST(strptime(data_dt, '%Y%m%d') AS DATE)
 GROUP BY data_dt
 """
+
+LOGIN_DAY_COUNTS = "SELECT data_dt, count(*) AS n_logins, count(DISTINCT uid) AS n_users FROM logins GROUP BY data_dt"
