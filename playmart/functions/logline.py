@@ -49,3 +49,12 @@ def is_json_object(parsed: Column) -> Column:
 def join_fields(*cols: Column) -> Column:
     """Join values with one tab; a null value is written as the text ``null``."""
     return F.array_join(F.array(*[c.cast("string") for c in cols]), "\t", "null")
+
+
+def strip_type_tag(line: Column) -> Column:
+    """Remove every occurrence of the play type followed by a tab from an archived line.
+
+    Archived text lines carried ``<type>\t<record>``; this recovers the record of
+    play lines written that way.
+    """
+    return F.replace(line, F.lit(PLAY_TYPE + "\t"), F.lit(""))

@@ -16,7 +16,6 @@ from playmart.functions.logline import PLAY_TYPE
 from playmart.operators import logs
 from playmart.plans.context import JobContext
 from playmart.schemas import LOG_RECORDS, PLAYS
-from playmart.sources.tables import days_present
 from playmart.sources.text import read_staged_text, write_delimited_text
 
 PLAYS_TABLE = "plays"
@@ -142,7 +141,7 @@ def ingest_all_days(spark: SparkSession, tables_dir: str, rebuild: bool = False)
     overwrite, so a restart after a stop redoes exactly the unfinished days.
     """
     ctx = JobContext(spark, tables_dir)
-    days = days_present(ctx.client_log)
+    days = ctx.log_days
     if rebuild:
         ingest_days(ctx, days)
     else:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.logs import classify_lines, plays
 from playmart.operators.songs import song_dimension
 from playmart.operators.users import CHANNELS, user_accounts
-from playmart.sources.tables import read_table, resolve_day, spread_small_input
+from playmart.sources.tables import days_present, read_table, resolve_day, spread_small_input
 from playmart.sources.warehouse import Warehouse
 
 
@@ -52,15 +52,31 @@ class JobContext:
         """Plays of every day, derived from the raw client log."""
         return plays(classify_lines(self.client_log))
 
+    @cached_property
+    def log_days(self) -> list[str]:
+        """Sorted days present in the client log (one short list per job)."""
+        return days_present(self.table("client_log"))
+
+    @cached_property
+    def login_days(self) -> list[str]:
+        """Sorted days present in the logins."""
+        return days_present(self.logins)
+
     @cached_property
     def log_day(self) -> str:
         """The latest day of the client log: the default run day of song jobs."""
-        return resolve_day(self.client_log, None)
+        return resolve_day(self.client_log, self.log_days[-1] if self.log_days else None)
 
     @cached_property
     def login_day(self) -> str:
         """The latest day of the logins: the default run day of user jobs."""
-        return resolve_day(self.logins, None)
+        return resolve_day(self.logins, self.login_days[-1] if self.login_days else None)
+
+    def log_days_between(self, first: str, last: str) -> list[str]:
+        return [d for d in self.log_days if first <= d <= last]
+
+    def login_days_between(self, first: str, last: str) -> list[str]:
+        return [d for d in self.login_days if first <= d <= last]
 
 
 def _ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:

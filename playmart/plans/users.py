@@ -15,7 +15,6 @@ from playmart.operators import users as ops
 from playmart.plans.context import JobContext
 from playmart.schemas import ACTIVE_USERS, DAILY_USERS
 from playmart.sources.jdbc import serving_connection, write_jdbc
-from playmart.sources.tables import days_present
 
 DAILY_USERS_TABLE = "daily_users"
 DAILY_USERS_INTENDED_TABLE = "daily_users_intended"
@@ -69,7 +68,7 @@ def ensure_daily(ctx: JobContext, days: list[str], always: tuple = ()) -> None:
 def daily_active_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active-user partitions for every day of the logins; restarts resume."""
     ctx = JobContext(spark, tables_dir)
-    days = days_present(ctx.logins)
+    days = ctx.login_days
     ensure_daily(ctx, days)
     return ctx.warehouse.read(DAILY_USERS_TABLE, DAILY_USERS).where(F.col("data_dt").isin(days))
 
@@ -164,7 +163,7 @@ def nightly_user_job(spark: SparkSession, tables_dir: str, day: str | None = Non
     day = day or ctx.login_day
     wh = ctx.warehouse
     done = wh.finished(NIGHTLY_JOB)
-    window = days_present(ctx.logins.where(F.col("data_dt").between(shift_day(day, -7), day)))
+    window = ctx.login_days_between(shift_day(day, -7), day)
     if ("daily", day) not in done:
         ensure_daily(ctx, window, always=(day,))
         wh.mark_finished(NIGHTLY_JOB, "daily", [day])

@@ -54,3 +54,15 @@ def resolve_day(df: DataFrame, day: str | None, column: str = "data_dt") -> str:
 def days_present(df: DataFrame, column: str = "data_dt") -> list[str]:
     """Sorted distinct day keys of ``df``: one per daily partition, a short list."""
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+
+def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Raw client log lines from text archives laid out as ``<root>/data_dt=<day>/<files>``.
+
+    Compressed files (``.gz``, ``.bz2``, ...) are decompressed by Spark's text
+    source; a gzip file is read by one task, so the lines are spread before
+    parsing (:func:`spread_small_input`).  The day comes from the folder name
+    and stays a ``yyyyMMdd`` string.
+    """
+    lines = spark.read.schema("value string, data_dt string").text(root)
+    return spread_small_input(lines.select("data_dt", "value"))

@@ -93,7 +93,7 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
+                return empty_frame(self.spark, schema)
             raise
 
     def read_partition(self, table: str, schema: StructType, day: str) -> DataFrame:
@@ -111,10 +111,9 @@ class Warehouse:
         """Record that ``step`` finished for ``days`` (written after the data)."""
         if not days:
             return
-        rows = [(step, d) for d in days]
         (
-            self.spark.createDataFrame(rows, "step string, data_dt string")
-            .withColumn("finished_at", F.current_timestamp())
+            _day_rows(self.spark, days)
+            .select(F.lit(step).alias("step"), "data_dt", F.current_timestamp().alias("finished_at"))
             .coalesce(1)
             .write.mode("append")
             .parquet(self.path(f"_ledger/{job}"))
@@ -123,8 +122,23 @@ class Warehouse:
     def forget(self, job: str, step: str, days: list[str]) -> None:
         """Mark ``step`` of ``days`` as not finished, so the next run redoes it."""
         ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA))
-        keep = ledger.where(~((F.col("step") == step) & F.col("data_dt").isin(days)))
-        kept = keep.collect()
-        self.spark.createDataFrame(kept, _LEDGER_SCHEMA).coalesce(1).write.mode(
+        kept = [
+            (r["step"], r["data_dt"])
+            for r in ledger.where(~((F.col("step") == step) & F.col("data_dt").isin(days))).collect()
+        ]
+        rows = self.spark.range(1).select(F.inline(F.array(*[
+            F.struct(F.lit(s).alias("step"), F.lit(d).alias("data_dt")) for s, d in kept
+        ]) if kept else F.array().cast("array<struct<step:string,data_dt:string>>")))
+        rows.select("step", "data_dt", F.current_timestamp().alias("finished_at")).coalesce(1).write.mode(
             "overwrite"
         ).parquet(self.path(f"_ledger/{job}"))
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame with ``schema`` and no rows, built without any Python-side data."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _day_rows(spark: SparkSession, days: list[str]) -> DataFrame:
+    """One ``data_dt`` row per day key, built on the JVM side."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("data_dt"))
