@@ -7,10 +7,10 @@ each user's active days in a trailing window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.days import shift_day
+from playmart.functions.days import day_number, shift_day
 from playmart.schemas import ACCOUNT_COLUMNS, USER_ACCOUNTS
 
 # Channel code, channel-id column, user type and which columns the dump carries.
@@ -125,6 +125,35 @@ def seven_day_active_users_from_history(daily_users: DataFrame, day: str, lookba
     return active_user_profiles(counts, daily_users.where(F.col("data_dt") == day), required_days)
 
 
+def activity_streaks(user_days: DataFrame, day: str) -> DataFrame:
+    """Longest and current run of consecutive active days per user, up to ``day``.
+
+    Consecutive days share ``day number - position``, so each run is one group
+    (gaps and islands).  The window per user holds at most one row per day.
+    """
+    numbered = user_days.where(F.col("data_dt") <= day).select(
+        "uid", "data_dt", day_number(F.col("data_dt")).alias("e")
+    )
+    by_user = Window.partitionBy("uid").orderBy("e")
+    runs = (
+        numbered.withColumn("island", F.col("e") - F.row_number().over(by_user))
+        .groupBy("uid", "island")
+        .agg(F.count("*").alias("n"), F.min("data_dt").alias("first_dt"), F.max("data_dt").alias("last_dt"))
+    )
+    longest = F.max_by(F.struct("n", "first_dt", "last_dt"), F.struct("n", "last_dt"))
+    per_user = runs.groupBy("uid").agg(
+        longest.alias("best"),
+        F.max(F.when(F.col("last_dt") == day, F.col("n"))).alias("current"),
+    )
+    return per_user.select(
+        "uid",
+        F.col("best.n").cast("bigint").alias("longest_streak"),
+        F.col("best.first_dt").alias("longest_first_dt"),
+        F.col("best.last_dt").alias("longest_last_dt"),
+        F.coalesce(F.col("current"), F.lit(0)).cast("bigint").alias("current_streak"),
+    )
+
+
 def logins_without_account(logins: DataFrame, accounts: DataFrame) -> DataFrame:
     """Users who log in but have no account in any channel."""
     per_day = logins.groupBy("uid", "data_dt").agg(F.count("*").alias("n"))

@@ -106,10 +106,21 @@ def ingest_days(ctx: JobContext, days: list[str]) -> None:
     _write_day_outputs(ctx, logs.classify_lines(lines), days, single_day=len(days) == 1)
 
 
-def ensure_ingested(ctx: JobContext, days: list[str]) -> None:
-    """Ingest the days of ``days`` that no earlier run finished."""
+DAYS_PER_PASS = 8
+
+
+def ensure_ingested(ctx: JobContext, days: list[str], days_per_pass: int = DAYS_PER_PASS) -> None:
+    """Ingest the days of ``days`` that no earlier run finished.
+
+    Missing days are processed in passes of at most ``days_per_pass`` days:
+    one pass classifies its days once (persisted while its three outputs are
+    written), so the persisted data stays bounded however long the backfill,
+    and a restart loses at most one pass of work.
+    """
     done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
-    ingest_days(ctx, [d for d in days if d not in done])
+    todo = [d for d in days if d not in done]
+    for i in range(0, len(todo), days_per_pass):
+        ingest_days(ctx, todo[i:i + days_per_pass])
 
 
 def stored_plays(ctx: JobContext) -> DataFrame:
@@ -137,15 +148,14 @@ def ingest_day(spark: SparkSession, tables_dir: str, day: str | None = None) ->
 def ingest_all_days(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Ingest every day of the raw log not ingested yet; return all stored plays.
 
-    Unfinished days are processed together in one pass with dynamic partition
+    Unfinished days are processed a few days per pass with dynamic partition
     overwrite, so a restart after a stop redoes exactly the unfinished days.
     """
     ctx = JobContext(spark, tables_dir)
     days = ctx.log_days
     if rebuild:
-        ingest_days(ctx, days)
-    else:
-        ensure_ingested(ctx, days)
+        ctx.warehouse.forget(INGEST_JOB, "ingest", days)
+    ensure_ingested(ctx, days)
     return stored_plays(ctx).where(F.col("data_dt").isin(days))
 
 

@@ -115,6 +115,16 @@ def seven_day_active_intended(spark: SparkSession, tables_dir: str, day: str | N
     return _publish_active(ctx, rows, day, ACTIVE_USERS_INTENDED_TABLE, SERVING_ACTIVE_INTENDED_TABLE)
 
 
+def activity_streak_lengths(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Per user with an account: longest run of consecutive active days up to the day
+    (the latest such run on ties), and the run ending on the day (0 if inactive)."""
+    ctx = JobContext(spark, tables_dir)
+    day = day or ctx.login_day
+    accounts, logins = ctx.accounts(), ctx.logins
+    user_days = logins.select("data_dt", "uid").distinct().join(ops.account_uids(accounts), "uid", "left_semi")
+    return ops.activity_streaks(user_days, day)
+
+
 def unmatched_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who log in without an account in any channel."""
     ctx = JobContext(spark, tables_dir)

@@ -120,3 +120,21 @@ GROUP BY data_dt
 """
 
 LOGIN_DAY_COUNTS = "SELECT data_dt, count(*) AS n_logins, count(DISTINCT uid) AS n_users FROM logins GROUP BY data_dt"
+
+ACTIVITY_STREAKS = f"""WITH {ACCOUNTS_CTE},
+ud AS (
+  SELECT DISTINCT uid, data_dt FROM logins
+  WHERE data_dt <= {LOGIN_DAY} AND uid IN (SELECT uid FROM accounts)
+),
+isl AS (
+  SELECT uid, data_dt,
+         date_diff('day', DATE '1970-01-01', CAST(strptime(data_dt, '%Y%m%d') AS DATE))
+           - row_number() OVER (PARTITION BY uid ORDER BY data_dt) AS island
+  FROM ud
+),
+runs AS (SELECT uid, island, count(*) AS n, min(data_dt) AS f, max(data_dt) AS l FROM isl GROUP BY uid, island),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY n DESC, l DESC) AS k FROM runs)
+SELECT r.uid, r.n AS longest_streak, r.f AS longest_first_dt, r.l AS longest_last_dt,
+       coalesce((SELECT max(n) FROM runs c WHERE c.uid = r.uid AND c.l = {LOGIN_DAY}), 0) AS current_streak
+FROM ranked r WHERE k = 1
+"""

@@ -13,9 +13,30 @@ EMBEDDED_URL = "jdbc:derby:memory:playmart_serving;create=true"
 EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Replace the contents of ``table`` with ``df``."""
-    df.write.mode("overwrite").jdbc(url, table, properties=dict(properties or {}))
+MAX_CONNECTIONS = 16
+
+
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    max_connections: int = MAX_CONNECTIONS,
+    batch_size: int = 10000,
+) -> None:
+    """Replace the contents of ``table`` with ``df``.
+
+    At most ``max_connections`` tasks write at once (Spark coalesces to that
+    many partitions), each inserting in batches.  An existing table is
+    truncated rather than dropped, so its indexes and grants stay.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("numPartitions", max_connections)
+        .option("batchsize", batch_size)
+        .option("truncate", "true")
+        .jdbc(url, table, properties=dict(properties or {}))
+    )
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
