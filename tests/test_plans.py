@@ -35,3 +35,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     df = users.accounts_table(spark, f"{data_dir}/sf0.001").select("uid", "reg_chnl")
     text = plan_text(df)
     assert "ReadSchema: struct<uid:bigint>" in text
+
+
+def test_each_line_is_split_and_parsed_once(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from playmart.operators import logs
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/client_log.parquet")
+    text = plan_text(logs.plays(logs.classify_lines(lines)).where(F.col("data_dt") == "20260610"))
+    assert text.count("from_json(") == 1
+    assert text.count("regexp_replace(") == 1
+    assert "PushedFilters: [IsNotNull(data_dt), EqualTo(data_dt,20260610)]" in text
