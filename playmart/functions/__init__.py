@@ -19,12 +19,14 @@ from playmart.functions.logline import (
     join_fields,
     parse_play_payload,
     split_log_line,
+    strip_type_tag,
 )
+from playmart.functions.sql import register_sql_functions
 
 __all__ = [
     "PLAY_TYPE", "album_title", "album_title_v1", "day_range", "heat_index",
     "join_fields", "name_fallback", "name_fallback_v1", "parse_play_payload",
     "post_time", "post_time_v1", "product_types", "product_types_v1",
     "shift_day", "shift_day_key", "singer_fields", "singer_fields_v1",
-    "split_log_line",
+    "register_sql_functions", "split_log_line", "strip_type_tag",
 ]

@@ -64,13 +64,12 @@ def test_rerun_of_a_day_replaces_it(spark, data_dir, fresh_warehouse):
 
 def test_writing_a_day_leaves_other_days(spark, data_dir, fresh_warehouse):
     tables = f"{data_dir}/sf0.001"
-    client_log.ingest_day(spark, tables, "20260609")
-    before = rows_of(client_log.ingest_day(spark, tables, "20260610").limit(0))
     ctx = JobContext(spark, tables)
-    kept = ctx.warehouse.read(client_log.PLAYS_TABLE, PLAYS).where(F.col("data_dt") == "20260609").count()
+    other = rows_of(client_log.ingest_day(spark, tables, "20260609"))
     client_log.ingest_day(spark, tables, "20260610")
-    assert before == rows_of(client_log.ingest_day(spark, tables, "20260610").limit(0))
-    assert ctx.warehouse.read(client_log.PLAYS_TABLE, PLAYS).where(F.col("data_dt") == "20260609").count() == kept > 0
+    client_log.ingest_day(spark, tables, "20260610")
+    kept = ctx.warehouse.read(client_log.PLAYS_TABLE, PLAYS).where(F.col("data_dt") == "20260609")
+    assert rows_of(kept) == other and sum(other.values()) > 0
 
 
 def test_backfill_restart_resumes_without_duplicates(spark, data_dir, fresh_warehouse):
