@@ -127,13 +127,20 @@ def stored_plays(ctx: JobContext) -> DataFrame:
     return ctx.warehouse.read(PLAYS_TABLE, PLAYS)
 
 
-def plays_of_days(ctx: JobContext, days: list[str]) -> DataFrame:
-    """Stored plays of ``days``, ingesting first the days no run has ingested.
+def plays_of_days(ctx: JobContext, days: list[str], ingest: bool = False) -> DataFrame:
+    """Plays of ``days``: from the stored plays table when every day is ingested.
 
-    The raw lines are parsed once at ingestion; later jobs scan the columnar
-    plays table, pruned to the partitions they need.
+    In a running daily chain the raw lines were parsed once at ingestion and
+    later jobs scan the columnar plays table, pruned to the days they need.
+    When some day is missing, ``ingest=True`` ingests it first; otherwise the
+    plays are derived from the raw lines without writing anything.
     """
-    ensure_ingested(ctx, days)
+    done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
+    missing = [d for d in days if d not in done]
+    if missing and ingest:
+        ensure_ingested(ctx, missing)
+    elif missing:
+        return ctx.plays().where(F.col("data_dt").isin(days))
     return stored_plays(ctx).where(F.col("data_dt").isin(days))
 
 
