@@ -107,9 +107,10 @@ def ingest_days(ctx: JobContext, days: list[str]) -> None:
 
 
 DAYS_PER_PASS = 8
+DAYS_PER_PASS_CONF = "spark.playmart.ingest.daysPerPass"
 
 
-def ensure_ingested(ctx: JobContext, days: list[str], days_per_pass: int = DAYS_PER_PASS) -> None:
+def ensure_ingested(ctx: JobContext, days: list[str], days_per_pass: int | None = None) -> None:
     """Ingest the days of ``days`` that no earlier run finished.
 
     Missing days are processed in passes of at most ``days_per_pass`` days:
@@ -117,6 +118,8 @@ def ensure_ingested(ctx: JobContext, days: list[str], days_per_pass: int = DAYS_
     written), so the persisted data stays bounded however long the backfill,
     and a restart loses at most one pass of work.
     """
+    if days_per_pass is None:
+        days_per_pass = int(ctx.spark.conf.get(DAYS_PER_PASS_CONF, str(DAYS_PER_PASS)))
     done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), days_per_pass):
