@@ -78,3 +78,18 @@ def test_profile_has_one_uid_column(spark):
     out = active_user_profiles(counts, daily_active_users(accounts, logins, D), 7)
     assert out.columns.count("uid") == 1 and out.columns[:2] == ["uid", "numcount"]
     assert len(out.columns) == 19
+
+
+def test_activity_streaks(spark):
+    from playmart.operators.users import activity_streaks
+
+    # Active days (days before D): user 1 has runs of 3 and 2, the later one ending on D;
+    # user 2 two runs of 2 (the later wins the tie) and is inactive on D.
+    days = {1: [0, 1, 3, 4, 5], 2: [2, 3, 6, 7]}
+    rows = [(shift_day(D, -b), u) for u, bs in days.items() for b in bs]
+    user_days = spark.createDataFrame(rows, "data_dt string, uid bigint")
+    got = {r["uid"]: tuple(r)[1:] for r in activity_streaks(user_days, D).collect()}
+    assert got == {
+        1: (3, shift_day(D, -5), shift_day(D, -3), 2),
+        2: (2, shift_day(D, -3), shift_day(D, -2), 0),
+    }
