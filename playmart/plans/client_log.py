@@ -106,24 +106,43 @@ def ingest_days(ctx: JobContext, days: list[str]) -> None:
     _write_day_outputs(ctx, logs.classify_lines(lines), days, single_day=len(days) == 1)
 
 
-DAYS_PER_PASS = 8
-DAYS_PER_PASS_CONF = "spark.playmart.ingest.daysPerPass"
+LINES_PER_PASS = 200_000_000
+LINES_PER_PASS_CONF = "spark.playmart.ingest.linesPerPass"
 
 
-def ensure_ingested(ctx: JobContext, days: list[str], days_per_pass: int | None = None) -> None:
+def passes(day_lines: dict[str, int], days: list[str], lines_per_pass: int) -> list[list[str]]:
+    """Group consecutive days into passes of at most ``lines_per_pass`` lines.
+
+    A day larger than the limit forms a pass of its own.
+    """
+    out, current, size = [], [], 0
+    for d in days:
+        n = day_lines.get(d, 0)
+        if current and size + n > lines_per_pass:
+            out.append(current)
+            current, size = [], 0
+        current.append(d)
+        size += n
+    if current:
+        out.append(current)
+    return out
+
+
+def ensure_ingested(ctx: JobContext, days: list[str], lines_per_pass: int | None = None) -> None:
     """Ingest the days of ``days`` that no earlier run finished.
 
-    Missing days are processed in passes of at most ``days_per_pass`` days:
-    one pass classifies its days once (persisted while its three outputs are
-    written), so the persisted data stays bounded however long the backfill,
-    and a restart loses at most one pass of work.
+    Missing days are processed in passes of at most ``lines_per_pass`` raw
+    lines (``spark.playmart.ingest.linesPerPass``): one pass classifies its
+    days once, persisted while its three outputs are written, so what is
+    persisted stays bounded however long the backfill, small inputs go in a
+    single pass, and a restart loses at most one pass of work.
     """
-    if days_per_pass is None:
-        days_per_pass = int(ctx.spark.conf.get(DAYS_PER_PASS_CONF, str(DAYS_PER_PASS)))
+    if lines_per_pass is None:
+        lines_per_pass = int(ctx.spark.conf.get(LINES_PER_PASS_CONF, str(LINES_PER_PASS)))
     done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
     todo = [d for d in days if d not in done]
-    for i in range(0, len(todo), days_per_pass):
-        ingest_days(ctx, todo[i:i + days_per_pass])
+    for batch in passes(ctx.log_day_lines, todo, lines_per_pass):
+        ingest_days(ctx, batch)
 
 
 def stored_plays(ctx: JobContext) -> DataFrame:

@@ -52,10 +52,16 @@ class JobContext:
         """Plays of every day, derived from the raw client log."""
         return plays(classify_lines(self.client_log))
 
+    @cached_property
+    def log_day_lines(self) -> dict[str, int]:
+        """Lines per day of the client log: one small aggregate, a row per day."""
+        counts = self.table("client_log").groupBy("data_dt").count().collect()
+        return {r["data_dt"]: r["count"] for r in counts if r["data_dt"] is not None}
+
     @cached_property
     def log_days(self) -> list[str]:
-        """Sorted days present in the client log (one short list per job)."""
-        return days_present(self.table("client_log"))
+        """Sorted days present in the client log."""
+        return sorted(self.log_day_lines)
 
     @cached_property
     def login_days(self) -> list[str]:

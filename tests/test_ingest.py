@@ -111,3 +111,18 @@ def test_staged_text_round_trip(spark, data_dir, fresh_warehouse):
     expected = sorted(tuple(v if v is not None else "null" for v in r) for r in plain)
     got = sorted(tuple(r) for r in loaded if tuple(r) in set(expected))
     assert got == expected and os.path.isdir(fresh_warehouse)
+
+
+def test_passes_are_bounded_by_lines():
+    sizes = {"d1": 5, "d2": 5, "d3": 30, "d4": 1, "d5": 1}
+    assert client_log.passes(sizes, ["d1", "d2", "d3", "d4", "d5"], 10) == [["d1", "d2"], ["d3"], ["d4", "d5"]]
+    assert client_log.passes(sizes, [], 10) == []
+    assert client_log.passes(sizes, ["d1", "d2", "d3", "d4", "d5"], 100) == [["d1", "d2", "d3", "d4", "d5"]]
+
+
+def test_backfill_in_small_passes_equals_one_pass(spark, data_dir, fresh_warehouse):
+    tables = f"{data_dir}/sf0.001"
+    ctx = JobContext(spark, tables)
+    client_log.ensure_ingested(ctx, ctx.log_days, lines_per_pass=500)
+    small = rows_of(client_log.stored_plays(ctx))
+    assert small == rows_of(logs.plays(logs.classify_lines(ctx.client_log)))
