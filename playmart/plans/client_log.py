@@ -149,6 +149,11 @@ def stored_plays(ctx: JobContext) -> DataFrame:
     return ctx.warehouse.read(PLAYS_TABLE, PLAYS)
 
 
+def all_ingested(ctx: JobContext, days: list[str]) -> bool:
+    done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
+    return all(d in done for d in days)
+
+
 def plays_of_days(ctx: JobContext, days: list[str], ingest: bool = False) -> DataFrame:
     """Plays of ``days``: from the stored plays table when every day is ingested.
 
