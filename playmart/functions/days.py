@@ -24,6 +24,11 @@ def day_range(first: str, last: str) -> list[str]:
     ]
 
 
+def day_no(day: str) -> int:
+    """Days since 1970-01-01 of a day key."""
+    return (_dt.datetime.strptime(day, DAY_FORMAT).date() - _dt.date(1970, 1, 1)).days
+
+
 def day_number(day_key: Column) -> Column:
     """Days since 1970-01-01 of a day-key column, as an int."""
     return F.datediff(F.to_date(day_key, "yyyyMMdd"), F.lit(_dt.date(1970, 1, 1)))
