@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: A blank that does not start a word.
 LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
+#: How byte-level vocabularies spell a blank.
+BLANK = "\u0120"
 #: Most text pieces whose ids one Python worker remembers; it changes speed only.
 REMEMBERED_PIECES = 1_000_000
 
@@ -58,8 +60,14 @@ class TextEncoder:
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
         new = list(set().union(*cut) - self._known.keys())
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
+        merge, others = self._tokenizer.model.tokenize, []
+        for piece in new:
+            if piece[:1] == " " and piece.isascii() and piece[1:].isalpha():  # one word: straight to the merges
+                self._known[piece] = array("I", [token.id for token in merge(BLANK + piece[1:])]).tobytes()
+            else:
+                others.append(piece)
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(others, encoded))
         ids_of = self._known.__getitem__
         return [b"".join(map(ids_of, pieces)) for pieces in cut]
 
