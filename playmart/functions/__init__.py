@@ -12,7 +12,7 @@ from playmart.functions.catalog import (
     singer_fields,
     singer_fields_v1,
 )
-from playmart.functions.days import day_range, shift_day, shift_day_key
+from playmart.functions.days import shift_day, shift_day_key
 from playmart.functions.heat import heat_index
 from playmart.functions.logline import (
     PLAY_TYPE,
@@ -24,7 +24,7 @@ from playmart.functions.logline import (
 from playmart.functions.sql import register_sql_functions
 
 __all__ = [
-    "PLAY_TYPE", "album_title", "album_title_v1", "day_range", "heat_index",
+    "PLAY_TYPE", "album_title", "album_title_v1", "heat_index",
     "join_fields", "name_fallback", "name_fallback_v1", "parse_play_payload",
     "post_time", "post_time_v1", "product_types", "product_types_v1",
     "shift_day", "shift_day_key", "singer_fields", "singer_fields_v1",

@@ -21,6 +21,10 @@ _LENIENT_TIME = (
 )
 
 
+# A decimal number; casts alone would also take suffixes such as 2f or 1d.
+DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
 def name_fallback(name: Column, other_name: Column) -> Column:
     """Display name: ``name``, or ``other_name`` when ``name`` is null."""
     return F.coalesce(name, other_name)
@@ -48,7 +52,7 @@ def album_title_v1(album: Column) -> Column:
 
 def _epoch_ms_text(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (UTC) of epoch-millisecond text, null when not printable."""
-    ms = text.try_cast("double")
+    ms = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     in_range = (ms >= F.lit(_MIN_EPOCH_MS)) & (ms < F.lit(_MAX_EPOCH_MS))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     ts = F.timestamp_add("MILLISECOND", ms.try_cast("bigint"), epoch)
@@ -144,7 +148,7 @@ def singer_fields_v1(singer_info: Column) -> dict[str, Column]:
 def _product_type_tokens(text: Column) -> Column:
     """Tokens of a product-type list as ints truncated toward zero; null for a bad token."""
     tokens = F.split(F.translate(text, "[]", ""), ",", -1)
-    return F.transform(tokens, lambda v: v.try_cast("double").try_cast("int"))
+    return F.transform(tokens, lambda v: F.when(v.rlike(DECIMAL), v.try_cast("double").try_cast("int")))
 
 
 def product_types(text: Column) -> Column:

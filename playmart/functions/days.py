@@ -14,16 +14,6 @@ def shift_day(day: str, n: int) -> str:
     return d.strftime(DAY_FORMAT)
 
 
-def day_range(first: str, last: str) -> list[str]:
-    """All day keys from ``first`` to ``last``, both included."""
-    start = _dt.datetime.strptime(first, DAY_FORMAT).date()
-    end = _dt.datetime.strptime(last, DAY_FORMAT).date()
-    return [
-        (start + _dt.timedelta(days=i)).strftime(DAY_FORMAT)
-        for i in range((end - start).days + 1)
-    ]
-
-
 def day_no(day: str) -> int:
     """Days since 1970-01-01 of a day key."""
     return (_dt.datetime.strptime(day, DAY_FORMAT).date() - _dt.date(1970, 1, 1)).days

@@ -36,9 +36,8 @@ def parse_play_payload(payload: Column) -> Column:
     key or JSON null gives null.  The struct's ``_corrupt_record`` is set (or the
     whole struct is null) when the payload is not a JSON object.
     """
-    return F.from_json(
-        payload, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1  # no text after the object
+    return F.when(alone, F.from_json(payload, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}))
 
 
 def is_json_object(parsed: Column) -> Column:

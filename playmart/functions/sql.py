@@ -8,6 +8,8 @@ functions of :mod:`playmart.functions`.
 
 from pyspark.sql import SparkSession
 
+from playmart.functions.catalog import DECIMAL
+
 _LENIENT = "'^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})'"
 
 
@@ -16,7 +18,7 @@ def _g(i: int) -> str:
 
 
 _EPOCH_TEXT = (
-    "CASE WHEN try_cast(x AS DOUBLE) >= -62135596800000 AND try_cast(x AS DOUBLE) < 253402300800000 "
+    f"CASE WHEN x RLIKE '{DECIMAL}' AND try_cast(x AS DOUBLE) >= -62135596800000 AND try_cast(x AS DOUBLE) < 253402300800000 "
     "THEN substring(CAST(timestampadd(MILLISECOND, try_cast(try_cast(x AS DOUBLE) AS BIGINT), "
     "TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING), 1, 19) END"
 )
@@ -31,7 +33,10 @@ _LENIENT_TEXT = (
     f"THEN substring(CAST({_LENIENT_TS} AS STRING), 1, 19) END"
 )
 
-_INTS = "transform(split(translate(x, '[]', ''), ',', -1), v -> try_cast(try_cast(v AS DOUBLE) AS INT))"
+_INTS = (
+    "transform(split(translate(x, '[]', ''), ',', -1), "
+    f"v -> CASE WHEN v RLIKE '{DECIMAL}' THEN try_cast(try_cast(v AS DOUBLE) AS INT) END)"
+)
 
 
 def _singer(i: int, key: str) -> str:

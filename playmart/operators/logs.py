@@ -100,11 +100,6 @@ def plays(classified: DataFrame) -> DataFrame:
     ).select(*_play_columns(), "data_dt")
 
 
-def plays_from_log(client_log: DataFrame) -> DataFrame:
-    """Plays of every day of a raw client log."""
-    return plays(classify_lines(client_log))
-
-
 def rejects(classified: DataFrame) -> DataFrame:
     """Rejected lines with the reason and their field count (the quarantine)."""
     return classified.where(F.col("reason").isNotNull()).select(

@@ -9,7 +9,7 @@ one folder per record type).  A rerun of a day replaces all three.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.logline import PLAY_TYPE
@@ -74,36 +74,25 @@ def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- ingestion --------------------------------------------------------------
 
-def _write_day_outputs(ctx: JobContext, classified: DataFrame, days: list[str], single_day: bool) -> None:
-    """Write plays, quarantine and archive of ``days`` from classified lines."""
+def ingest_days(ctx: JobContext, days: list[str]) -> None:
+    """Ingest ``days`` of the raw log in one pass: plays, quarantine and archive, each day replaced."""
+    if not days:
+        return
     wh = ctx.warehouse
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = logs.classify_lines(ctx.client_log.where(F.col("data_dt").isin(days))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        play_rows = logs.plays(classified)
-        reject_rows = logs.rejects(classified)
-        records = logs.log_records(classified)
-        if single_day:
-            (day,) = days
-            wh.overwrite_partition(play_rows, PLAYS_TABLE, day)
-            wh.overwrite_partition(reject_rows, REJECTS_TABLE, day)
-            records.drop("data_dt").write.mode("overwrite").partitionBy("log_type").parquet(
-                wh.partition_path(ARCHIVE_TABLE, day)
-            )
-        else:
-            wh.overwrite_partitions(play_rows, PLAYS_TABLE)
-            wh.overwrite_partitions(reject_rows, REJECTS_TABLE)
-            wh.overwrite_partitions(records, ARCHIVE_TABLE, ("log_type",))
+        wh.overwrite_partitions(logs.plays(classified), PLAYS_TABLE, days)
+        wh.overwrite_partitions(logs.rejects(classified), REJECTS_TABLE, days)
+        records = logs.log_records(classified).withColumn("type_key", type_key(F.col("log_type")))
+        wh.overwrite_partitions(records, ARCHIVE_TABLE, days, ("type_key",))
     finally:
         classified.unpersist()
-    wh.mark_finished(INGEST_JOB, "ingest", days)
+    wh.mark_finished(INGEST_JOB, "ingest", days, ctx.log_version(days))
 
 
-def ingest_days(ctx: JobContext, days: list[str]) -> None:
-    """Ingest ``days`` of the raw log in one pass (one partition per day)."""
-    if not days:
-        return
-    lines = ctx.client_log.where(F.col("data_dt").isin(days))
-    _write_day_outputs(ctx, logs.classify_lines(lines), days, single_day=len(days) == 1)
+def type_key(log_type: Column) -> Column:
+    """Folder name of a record type in the archive: of one length, whatever the type holds."""
+    return F.md5(log_type.cast("binary"))
 
 
 LINES_PER_PASS = 200_000_000
@@ -129,7 +118,7 @@ def passes(day_lines: dict[str, int], days: list[str], lines_per_pass: int) -> l
 
 
 def ensure_ingested(ctx: JobContext, days: list[str], lines_per_pass: int | None = None) -> None:
-    """Ingest the days of ``days`` that no earlier run finished.
+    """Ingest the days of ``days`` that no earlier run finished, or whose files changed since.
 
     Missing days are processed in passes of at most ``lines_per_pass`` raw
     lines (``spark.playmart.ingest.linesPerPass``): one pass classifies its
@@ -139,8 +128,8 @@ def ensure_ingested(ctx: JobContext, days: list[str], lines_per_pass: int | None
     """
     if lines_per_pass is None:
         lines_per_pass = int(ctx.spark.conf.get(LINES_PER_PASS_CONF, str(LINES_PER_PASS)))
-    done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
-    todo = [d for d in days if d not in done]
+    stored, now = ctx.warehouse.versions(INGEST_JOB, "ingest"), ctx.log_version(days)
+    todo = [d for d in days if stored.get(d) != now[d]]
     for batch in passes(ctx.log_day_lines, todo, lines_per_pass):
         ingest_days(ctx, batch)
 
@@ -150,25 +139,9 @@ def stored_plays(ctx: JobContext) -> DataFrame:
 
 
 def all_ingested(ctx: JobContext, days: list[str]) -> bool:
-    done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
-    return all(d in done for d in days)
-
-
-def plays_of_days(ctx: JobContext, days: list[str], ingest: bool = False) -> DataFrame:
-    """Plays of ``days``: from the stored plays table when every day is ingested.
-
-    In a running daily chain the raw lines were parsed once at ingestion and
-    later jobs scan the columnar plays table, pruned to the days they need.
-    When some day is missing, ``ingest=True`` ingests it first; otherwise the
-    plays are derived from the raw lines without writing anything.
-    """
-    done = {d for step, d in ctx.warehouse.finished(INGEST_JOB) if step == "ingest"}
-    missing = [d for d in days if d not in done]
-    if missing and ingest:
-        ensure_ingested(ctx, missing)
-    elif missing:
-        return ctx.plays().where(F.col("data_dt").isin(days))
-    return stored_plays(ctx).where(F.col("data_dt").isin(days))
+    """Whether the stored plays of ``days`` come from the log as it is now."""
+    stored, now = ctx.warehouse.versions(INGEST_JOB, "ingest"), ctx.log_version(days)
+    return all(stored.get(d) == now[d] for d in days)
 
 
 def ingest_day(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
@@ -182,8 +155,8 @@ def ingest_day(spark: SparkSession, tables_dir: str, day: str | None = None) ->
 def ingest_all_days(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
     """Ingest every day of the raw log not ingested yet; return all stored plays.
 
-    Unfinished days are processed a few days per pass with dynamic partition
-    overwrite, so a restart after a stop redoes exactly the unfinished days.
+    Unfinished and changed days are processed a few days per pass, so a restart
+    after a stop redoes exactly those.
     """
     ctx = JobContext(spark, tables_dir)
     days = ctx.log_days
@@ -201,10 +174,11 @@ def archive_records(spark: SparkSession, tables_dir: str, day: str | None = None
     return _archived(ctx, day)
 
 
-def _archived(ctx: JobContext, day: str) -> DataFrame:
-    return ctx.warehouse.read_partition(ARCHIVE_TABLE, LOG_RECORDS, day).select(
-        "data_dt", "log_type", "record"
-    )
+def _archived(ctx: JobContext, day: str, log_type: str | None = None) -> DataFrame:
+    records = ctx.warehouse.read_partition(ARCHIVE_TABLE, LOG_RECORDS, day)
+    if log_type is not None:  # the first condition prunes folders
+        records = records.where((F.col("type_key") == type_key(F.lit(log_type))) & (F.col("log_type") == log_type))
+    return records.select("data_dt", "log_type", "record")
 
 
 def archived_records_of_type(
@@ -218,7 +192,7 @@ def archived_records_of_type(
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.log_day
     ensure_ingested(ctx, [day])
-    return _archived(ctx, day).where(F.col("log_type") == log_type)
+    return _archived(ctx, day, log_type)
 
 
 # ---- text staging ------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.logs import classify_lines, plays
 from playmart.operators.songs import song_dimension
@@ -13,6 +14,9 @@ from playmart.sources.tables import days_present, read_table, resolve_day, sprea
 from playmart.sources.warehouse import Warehouse
 
 
+FILE_FIELDS = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
 class JobContext:
     """Lazy views of the raw inputs plus the warehouse derived from them."""
 
@@ -52,11 +56,34 @@ class JobContext:
         """Plays of every day, derived from the raw client log."""
         return plays(classify_lines(self.client_log))
 
+    def day_versions(self, name: str) -> dict[str, tuple[int, str]]:
+        """Rows and version per day of an input table; the version changes when a file that holds the day does.
+
+        Only the day column and file names, sizes and times are read.
+        """
+        files = self.table(name).groupBy("data_dt", *FILE_FIELDS).count()
+        seen = files.groupBy("data_dt").agg(
+            F.sum("count").alias("n"), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time", "count")).alias("v")
+        )
+        return {r["data_dt"]: (r["n"], str(r["v"])) for r in seen.collect() if r["data_dt"] is not None}
+
+    def table_version(self, *names: str) -> str:
+        """Version of whole input tables, by their files."""
+        files = [self.table(n).select(*FILE_FIELDS).distinct().agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))) for n in names]
+        return "-".join(str(f.first()[0]) for f in files)
+
+    @cached_property
+    def _log_versions(self) -> dict[str, tuple[int, str]]:
+        return self.day_versions("client_log")
+
     @cached_property
     def log_day_lines(self) -> dict[str, int]:
-        """Lines per day of the client log: one small aggregate, a row per day."""
-        counts = self.table("client_log").groupBy("data_dt").count().collect()
-        return {r["data_dt"]: r["count"] for r in counts if r["data_dt"] is not None}
+        """Lines per day of the client log."""
+        return {d: n for d, (n, _) in self._log_versions.items()}
+
+    def log_version(self, days: list[str]) -> dict[str, str]:
+        """Version of each of ``days`` in the client log ('' for a day it lacks)."""
+        return {d: self._log_versions.get(d, (0, ""))[1] for d in days}
 
     @cached_property
     def log_days(self) -> list[str]:

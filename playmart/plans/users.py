@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.days import shift_day
 from playmart.operators import users as ops
+from playmart.operators.users import CHANNELS
 from playmart.plans.context import JobContext
 from playmart.schemas import ACTIVE_USERS, DAILY_USERS
 from playmart.sources.jdbc import serving_connection, write_jdbc
@@ -24,6 +25,8 @@ SERVING_ACTIVE_TABLE = "user_7days_active"
 SERVING_ACTIVE_INTENDED_TABLE = "user_7days_active_intended"
 DAILY_JOB = "daily_users"
 NIGHTLY_JOB = "nightly_user_run"
+#: Days whose partitions are built and recorded together.
+DAYS_PER_PASS = 31
 
 
 def accounts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,10 +36,13 @@ def accounts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _store_daily(ctx: JobContext, days: list[str], table: str = DAILY_USERS_TABLE, build=ops.daily_active_users) -> None:
     rows = build(ctx.accounts(), ctx.logins, days)
-    if len(days) == 1:
-        ctx.warehouse.overwrite_partition(rows, table, days[0])
-    else:
-        ctx.warehouse.overwrite_partitions(rows, table)
+    ctx.warehouse.overwrite_partitions(rows, table, days)
+
+
+def _daily_versions(ctx: JobContext, days: list[str]) -> dict[str, str]:
+    """Version of what each day's active users are built from: the accounts and the day's logins."""
+    accounts, logins = ctx.table_version(*CHANNELS), ctx.day_versions("logins")
+    return {d: f"{accounts}|{logins.get(d, (0, ''))[1]}" for d in days}
 
 
 def daily_active(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
@@ -44,7 +50,7 @@ def daily_active(spark: SparkSession, tables_dir: str, day: str | None = None) -
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.login_day
     _store_daily(ctx, [day])
-    ctx.warehouse.mark_finished(DAILY_JOB, "daily", [day])
+    ctx.warehouse.mark_finished(DAILY_JOB, "daily", [day], _daily_versions(ctx, [day]))
     return ctx.warehouse.read_partition(DAILY_USERS_TABLE, DAILY_USERS, day)
 
 
@@ -56,13 +62,17 @@ def daily_active_intended(spark: SparkSession, tables_dir: str, day: str | None
     return ctx.warehouse.read_partition(DAILY_USERS_INTENDED_TABLE, DAILY_USERS, day)
 
 
-def ensure_daily(ctx: JobContext, days: list[str], always: tuple = ()) -> None:
-    """Build the daily partitions of ``days`` that no run finished, plus ``always``."""
-    done = {d for step, d in ctx.warehouse.finished(DAILY_JOB) if step == "daily"}
-    todo = sorted({d for d in days if d not in done} | set(always))
-    if todo:
-        _store_daily(ctx, todo)
-        ctx.warehouse.mark_finished(DAILY_JOB, "daily", todo)
+def ensure_daily(ctx: JobContext, days: list[str]) -> None:
+    """Build the daily partitions of ``days`` that are missing or whose logins or accounts changed.
+
+    Days are built and recorded ``DAYS_PER_PASS`` at a time, so a stopped run keeps what it finished.
+    """
+    stored, now = ctx.warehouse.versions(DAILY_JOB, "daily"), _daily_versions(ctx, days)
+    todo = sorted(d for d in days if stored.get(d) != now[d])
+    for first in range(0, len(todo), DAYS_PER_PASS):
+        some = todo[first : first + DAYS_PER_PASS]
+        _store_daily(ctx, some)
+        ctx.warehouse.mark_finished(DAILY_JOB, "daily", some, now)
 
 
 def daily_active_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +173,9 @@ def daily_active_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_user_job(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """The daily user chain for the day; a restart redoes only unfinished steps.
+    """The daily user chain for the day.
+
+    A restart after a stop redoes only unfinished steps; after a run that ended well, the next starts anew.
 
     1. build the missing daily partitions of ``[day-7, day]`` and always the day;
     2. count each user's active days from the stored partitions, keep exactly 7,
@@ -172,12 +184,13 @@ def nightly_user_job(spark: SparkSession, tables_dir: str, day: str | None = Non
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.login_day
     wh = ctx.warehouse
-    done = wh.finished(NIGHTLY_JOB)
+    done = wh.steps_of_open_run(NIGHTLY_JOB, day, "seven_day")
     window = ctx.login_days_between(shift_day(day, -7), day)
-    if ("daily", day) not in done:
-        ensure_daily(ctx, window, always=(day,))
+    if "daily" not in done:
+        ensure_daily(ctx, [d for d in window if d != day])
+        daily_active(spark, tables_dir, day)
         wh.mark_finished(NIGHTLY_JOB, "daily", [day])
-    if ("seven_day", day) not in done:
+    if "seven_day" not in done:
         history = wh.read(DAILY_USERS_TABLE, DAILY_USERS)
         rows = ops.seven_day_active_users_from_history(history, day)
         _publish_active(ctx, rows, day, ACTIVE_USERS_TABLE, SERVING_ACTIVE_TABLE)

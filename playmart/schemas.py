@@ -41,6 +41,7 @@ LOG_RECORDS = StructType([
     StructField("record", StringType()),
     StructField("data_dt", StringType()),
     StructField("log_type", StringType()),
+    StructField("type_key", StringType()),
 ])
 
 # Integer codes of the catalog, copied unchanged into the song dimension.

@@ -3,7 +3,8 @@
 Each table lives in ``<root>/<table>``.  Daily jobs replace one partition at a
 time, so a rerun of a day replaces it and never appends.  A small run ledger
 (``<root>/_ledger/<job>``) records finished steps so that a stopped job, when
-restarted, redoes only the steps that did not finish.
+restarted, redoes only the steps that did not finish; each entry names the version
+of the input it was built from, so a changed input is built again.
 
 The root should be a shared, durable location (the cluster's warehouse or an
 object store), never a machine-local temporary folder.
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.playmart.warehouse"
 
-_LEDGER_SCHEMA = "step string, data_dt string, finished_at timestamp"
+_LEDGER_SCHEMA = "step string, data_dt string, version string, finished_at timestamp"
 
 
 class Warehouse:
@@ -61,14 +62,15 @@ class Warehouse:
         """
         df.drop("data_dt").write.mode("overwrite").parquet(self.partition_path(table, day))
 
-    def overwrite_partitions(self, df: DataFrame, table: str, extra_partition_cols: tuple = ()) -> None:
-        """Replace exactly the ``data_dt`` partitions present in ``df`` (dynamic overwrite).
+    def overwrite_partitions(self, df: DataFrame, table: str, days: list[str], extra_partition_cols: tuple = ()) -> None:
+        """Replace the partitions ``days`` of ``table`` with ``df``, one day or many alike.
 
-        Rows are rebalanced on the partition columns first: each partition is
+        A partition of those days that gets no rows any more is emptied.  Rows are rebalanced on the partition columns first: each partition is
         written by few tasks (few files), and adaptive execution splits a
         partition that is too large across several tasks.
         """
         cols = ("data_dt", *extra_partition_cols)
+        before = self._partitions(table, cols, days)
         (
             df.hint("rebalance", *cols)
             .write.mode("overwrite")
@@ -76,6 +78,22 @@ class Warehouse:
             .partitionBy(*cols)
             .parquet(self.path(table))
         )
+        nothing = df.drop(*cols).limit(0)
+        for values, file in self._partitions(table, cols, days).items() if before else ():
+            if before.get(values) == file:  # not replaced: the new rows hold nothing for it
+                folder = "/".join(f"{c}={v}" for c, v in zip(cols, values))
+                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+
+    def _partitions(self, table: str, cols: tuple[str, ...], days: list[str]) -> dict[tuple, str]:
+        """Partitions of ``days`` that hold rows now, each with its first file."""
+        try:
+            stored = self.spark.read.schema(", ".join(f"{c} string" for c in cols)).parquet(self.path(table))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return {}
+            raise
+        files = stored.where(F.col("data_dt").isin(days)).groupBy(*cols).agg(F.min("_metadata.file_path"))
+        return {tuple(r)[:-1]: r[-1] for r in files.collect()}
 
     def overwrite_table(self, df: DataFrame, table: str) -> None:
         """Replace a whole unpartitioned table."""
@@ -107,13 +125,30 @@ class Warehouse:
         ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA))
         return {(r["step"], r["data_dt"]) for r in ledger.select("step", "data_dt").distinct().collect()}
 
-    def mark_finished(self, job: str, step: str, days: list[str]) -> None:
-        """Record that ``step`` finished for ``days`` (written after the data)."""
+    def versions(self, job: str, step: str) -> dict[str, str]:
+        """Per day the input version that ``step`` last finished with."""
+        ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA)).where(F.col("step") == step)
+        last = ledger.groupBy("data_dt").agg(F.max_by("version", "finished_at").alias("version"))
+        return {r["data_dt"]: r["version"] for r in last.collect()}
+
+    def steps_of_open_run(self, job: str, day: str, last_step: str) -> set[str]:
+        """Steps of ``day`` that finished since ``last_step`` last did: none when the last run ended well."""
+        ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA)).where(F.col("data_dt") == day)
+        latest = {r["step"]: r["at"] for r in ledger.groupBy("step").agg(F.max("finished_at").alias("at")).collect()}
+        ended = latest.get(last_step)
+        return {step for step, at in latest.items() if ended is None or at > ended}
+
+    def mark_finished(self, job: str, step: str, days: list[str], versions: dict[str, str] | None = None) -> None:
+        """Record that ``step`` finished for ``days`` (written after the data), and from which input version."""
         if not days:
             return
+        versions = versions or {}
         (
-            _day_rows(self.spark, days)
-            .select(F.lit(step).alias("step"), "data_dt", F.current_timestamp().alias("finished_at"))
+            self.spark.range(1)
+            .select(F.inline(F.array(*(
+                F.struct(F.lit(d).alias("data_dt"), F.lit(versions.get(d)).cast("string").alias("version")) for d in days
+            ))))
+            .select(F.lit(step).alias("step"), "data_dt", "version", F.current_timestamp().alias("finished_at"))
             .coalesce(1)
             .write.mode("append")
             .parquet(self.path(f"_ledger/{job}"))
@@ -123,13 +158,14 @@ class Warehouse:
         """Mark ``step`` of ``days`` as not finished, so the next run redoes it."""
         ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA))
         kept = [
-            (r["step"], r["data_dt"])
+            (r["step"], r["data_dt"], r["version"])
             for r in ledger.where(~((F.col("step") == step) & F.col("data_dt").isin(days))).collect()
         ]
         rows = self.spark.range(1).select(F.inline(F.array(*[
-            F.struct(F.lit(s).alias("step"), F.lit(d).alias("data_dt")) for s, d in kept
-        ]) if kept else F.array().cast("array<struct<step:string,data_dt:string>>")))
-        rows.select("step", "data_dt", F.current_timestamp().alias("finished_at")).coalesce(1).write.mode(
+            F.struct(F.lit(s).alias("step"), F.lit(d).alias("data_dt"), F.lit(v).cast("string").alias("version"))
+            for s, d, v in kept
+        ]) if kept else F.array().cast("array<struct<step:string,data_dt:string,version:string>>")))
+        rows.select("step", "data_dt", "version", F.current_timestamp().alias("finished_at")).coalesce(1).write.mode(
             "overwrite"
         ).parquet(self.path(f"_ledger/{job}"))
 
@@ -138,7 +174,3 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with ``schema`` and no rows, built without any Python-side data."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-
-def _day_rows(spark: SparkSession, days: list[str]) -> DataFrame:
-    """One ``data_dt`` row per day key, built on the JVM side."""
-    return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("data_dt"))

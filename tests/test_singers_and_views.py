@@ -18,10 +18,11 @@ def heat(sing, days, top):
 
 
 def test_singer_ranking_equals_brute_force(spark):
-    # Songs, singers and plays are made up for the test; song c has no singer id.
+    # Songs, singers and plays are made up for the test; song a has three singers, song c none with an id.
+    duo = '[{"name":"One","id":"s1"},{"name":"Two","id":2},{"name":"Three","id":"s3"}]'
     songs = spark.createDataFrame(
-        [("a", "s1", "One", "s2", "Two"), ("b", "s2", "Two", "", ""), ("a", "s1", "One", "s2", "Two"), ("c", None, None, None, None)],
-        "nbr string, singer1id string, singer1 string, singer2id string, singer2 string",
+        [("a", duo), ("b", '[{"name":"Two","id":"2"}]'), ("a", duo), ("c", '[{"name":"No id"}]'), ("d", None), ("e", "[]")],
+        "nbr string, singer_info string",
     )
     plays_rows = [("a", 0), ("a", 0), ("a", 3), ("b", 0), ("b", 6), ("b", 6), ("b", 6), ("c", 0), ("b", 20), ("a", 40)]
     schema = ", ".join(f"{c} string" for c in PLAY_FIELDS) + ", data_dt string"
@@ -30,7 +31,7 @@ def test_singer_ranking_equals_brute_force(spark):
     )
     got = {(r["period"], r["singer_id"]): (r["sing"], r["top_sing"], round(r["rsi"], 6), r["rsi_rank"])
            for r in singer_heat_ranking(plays, songs, D).collect()}
-    singers = {"a": ["s1", "s2"], "b": ["s2"], "c": []}
+    singers = {"a": ["s1", "2", "s3"], "b": ["2"], "c": []}
     expected = {}
     for n in (1, 7, 30):
         per = {}
