@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.llm.statistics import text_statistics
 from playmart.llm.storage import stored
@@ -22,7 +23,11 @@ from playmart.llm.storage import stored
 #: Rates are per word.
 TOLERANCE = {"word_length": 0.1, "symbols": 0.25, "stops": 0.25, "capitals": 0.25, "variety": 0.25}
 SIZE = len(TOLERANCE)
-FIT = "center array<double>, inverse array<double>, log_determinant double"
+FIT = T.StructType([
+    T.StructField("center", T.ArrayType(T.DoubleType())),
+    T.StructField("inverse", T.ArrayType(T.DoubleType())),
+    T.StructField("log_determinant", T.DoubleType()),
+])
 
 
 def base_failed(counts: str = "counts") -> Column:

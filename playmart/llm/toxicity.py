@@ -105,20 +105,24 @@ def fit_toxicity(
     """Fit on ``texts`` (``text``, ``toxic``): 1 confirms toxicity, anything else counts as unlabelled.
 
     Fitting uses about ``most_texts`` confirmed and twice as many unlabelled texts, chosen by
-    hash.  ``prior`` is the share of toxic texts; by default, that among rows with a label.
-    Features need ``least_texts`` confirmed texts and to be twice as common there.
+    hash.  ``prior`` is the share of toxic texts hidden in the unlabelled; by default rows without
+    a label are taken to hold as many as rows with one.  Features need ``least_texts`` confirmed
+    texts, and to be twice as common there and beyond what chance explains.
     """
     if prior is None:
-        share = texts.where("toxic is not null").agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
-        prior = min(max(share or 0.0, 0.001), 0.5)
+        toxic, clean, open_ = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic").isNull())).first()
+        prior = toxic / max(toxic + clean, 1) * open_ / max(open_ + clean, 1)
+    prior = min(max(prior, 0.001), 0.5)
     known = texts.select("text", F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("confirmed"))
     sample = bounded_sample(known.where("confirmed"), most_texts).union(
         bounded_sample(known.where("not confirmed"), 2 * most_texts)
     )
     totals = {r["confirmed"]: r["count"] for r in sample.groupBy("confirmed").count().collect()}
     ratio = ((F.col("toxic") + 0.1) / (totals.get(True, 0) + 1)) / ((F.col("other") + 1) / (totals.get(False, 0) + 1))
+    expected = (F.col("other") + 1) * (totals.get(True, 0) / (totals.get(False, 0) + 1))
+    telling = (ratio >= 2) & (F.col("toxic") - expected >= 4 * F.sqrt(expected + 1))
     chosen = (
-        feature_counts(sample).where((F.col("toxic") >= least_texts) & (ratio >= 2))
+        feature_counts(sample).where((F.col("toxic") >= least_texts) & telling)
         .orderBy(F.desc(F.log(ratio) * F.col("toxic")), "feature").limit(most_features).collect()
     )
     index = {row["feature"]: i for i, row in enumerate(chosen)}
