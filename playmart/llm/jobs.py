@@ -44,7 +44,7 @@ def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
     """Texts of the fitting folds with ``label``, null where a document has none."""
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    return documents.where(~held_out(F.col("doc_id"))).join(labels, "doc_id", "left").select("text", label)
+    return documents.where(~held_out(F.col("doc_id"))).join(labels, "doc_id", "left")
 
 
 def _scored(spark: SparkSession, folder: str, score: Column, least: float) -> DataFrame:

@@ -14,6 +14,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of ``rows`` (all, if there are fewer), chosen by a hash of ``text``."""
+    """About ``most`` of ``rows`` (all, if there are fewer), chosen by a hash of ``text`` and, where given, ``doc_id``.
+
+    With the id, copies of one text are chosen one by one, so that a text which
+    makes up much of the corpus can't swell the sample.
+    """
     n = rows.count()
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(max(n, 1))) < most)
+    chosen_by = [name for name in ("doc_id", "text") if name in rows.columns]
+    return rows.where(F.pmod(F.xxhash64(*chosen_by), F.lit(max(n, 1))) < most)

@@ -104,7 +104,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on ``texts`` (``text``, ``toxic``): 1 confirms toxicity, anything else counts as unlabelled.
 
-    Fitting uses about ``most_texts`` confirmed and twice as many unlabelled texts, chosen by
+    A ``doc_id`` tells copies of a text apart.  Fitting uses about ``most_texts`` confirmed and twice as many unlabelled texts, chosen by
     hash.  ``prior`` is the share of toxic texts hidden in the unlabelled; by default rows without
     a label are taken to hold as many as rows with one.  Features need ``least_texts`` confirmed
     texts, and to be twice as common there and beyond what chance explains.
@@ -113,7 +113,7 @@ def fit_toxicity(
         toxic, clean, open_ = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic").isNull())).first()
         prior = toxic / max(toxic + clean, 1) * open_ / max(open_ + clean, 1)
     prior = min(max(prior, 0.001), 0.5)
-    known = texts.select("text", F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("confirmed"))
+    known = texts.select("*", F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("confirmed"))
     sample = bounded_sample(known.where("confirmed"), most_texts).union(
         bounded_sample(known.where("not confirmed"), 2 * most_texts)
     )
