@@ -40,10 +40,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc_id", *(f"counts.{n}" for n in names), "base_failed", "kept", "distance")
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts of the fitting folds with ``label``, null where a document has none."""
+def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """``label`` of each document in the fitting folds, null where it has none."""
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
-    documents = table(spark, folder, "documents").select("doc_id", "text")
+    documents = table(spark, folder, "documents").select("doc_id").distinct()
     return documents.where(~held_out(F.col("doc_id"))).join(labels, "doc_id", "left")
 
 
@@ -54,12 +54,14 @@ def _scored(spark: SparkSession, folder: str, score: Column, least: float) -> Da
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from confirmed toxic and unlabelled texts."""
-    return _scored(spark, folder, fit_toxicity(_labelled(spark, folder, "toxic")).score(F.col("text")), 0.5)
+    model = fit_toxicity(table(spark, folder, "documents"), _labels(spark, folder, "toxic"))
+    return _scored(spark, folder, model.score(F.col("text")), 0.5)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by the additive model."""
-    return _scored(spark, folder, fit_quality(_labelled(spark, folder, "quality")).score(F.col("text")), 0.3)
+    model = fit_quality(table(spark, folder, "documents"), _labels(spark, folder, "quality"))
+    return _scored(spark, folder, model.score(F.col("text")), 0.3)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

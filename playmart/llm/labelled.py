@@ -13,12 +13,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of ``rows`` (all, if there are fewer), chosen by a hash of ``text`` and, where given, ``doc_id``.
+def bounded_sample(labels: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``labels`` (all, if there are fewer), chosen by a hash of ``doc_id``."""
+    n = labels.count()
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(n, 1))) < most)
 
-    With the id, copies of one text are chosen one by one, so that a text which
-    makes up much of the corpus can't swell the sample.
+
+def texts_of(documents: DataFrame, sample: DataFrame) -> DataFrame:
+    """``sample`` of labels with the ``text`` of each document.
+
+    ``sample`` has one row per ``doc_id`` and is bounded, so it is sent to the
+    texts: none of them is shuffled.
     """
-    n = rows.count()
-    chosen_by = [name for name in ("doc_id", "text") if name in rows.columns]
-    return rows.where(F.pmod(F.xxhash64(*chosen_by), F.lit(max(n, 1))) < most)
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.labelled import bounded_sample
+from playmart.llm.labelled import bounded_sample, texts_of
 from playmart.llm.statistics import describe
 
 FEATURES = (
@@ -148,14 +148,17 @@ def fit_additive(
     return model
 
 
-def fit_quality(texts: DataFrame, most_texts: int = 50_000) -> AdditiveModel:
-    """Fit on labelled ``texts`` (``text``, ``quality`` 1 or 0); about ``most_texts`` of them, chosen by hash."""
+def fit_quality(documents: DataFrame, labels: DataFrame, most_texts: int = 50_000) -> AdditiveModel:
+    """Fit on the texts of ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) marks 1 or 0.
+
+    ``labels`` has one row per ``doc_id``; about ``most_texts`` of them are used, chosen by hash.
+    """
 
     @F.arrow_udf("array<double>")
     def features(column: pa.Array) -> pa.Array:
         return pa.array(list(feature_table(column.to_pylist())), pa.list_(pa.float64()))
 
-    sample = bounded_sample(texts.where("quality in (0, 1)"), most_texts)
+    sample = texts_of(documents, bounded_sample(labels.where("quality in (0, 1)").select("doc_id", "quality"), most_texts))
     rows = sample.select(features(F.col("text").cast("binary")).alias("x"), F.col("quality").cast("double")).toArrow()
     table = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
     return fit_additive(table, rows["quality"].to_numpy())

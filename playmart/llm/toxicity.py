@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.labelled import bounded_sample
+from playmart.llm.labelled import bounded_sample, texts_of
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that are features beside whole words.
@@ -100,23 +100,25 @@ def fit_non_negative(
 
 
 def fit_toxicity(
-    texts: DataFrame, prior: float | None = None, most_texts: int = 20_000, most_features: int = 4096, least_texts: int = 5
+    documents: DataFrame, labels: DataFrame, prior: float | None = None,
+    most_texts: int = 20_000, most_features: int = 4096, least_texts: int = 5,
 ) -> ToxicityModel:
-    """Fit on ``texts`` (``text``, ``toxic``): 1 confirms toxicity, anything else counts as unlabelled.
+    """Fit on the texts of ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) lists.
 
-    A ``doc_id`` tells copies of a text apart.  Fitting uses about ``most_texts`` confirmed and twice as many unlabelled texts, chosen by
+    ``labels`` has one row per ``doc_id``: 1 confirms toxicity, anything else counts as unlabelled.
+    Fitting uses about ``most_texts`` confirmed and twice as many unlabelled texts, chosen by
     hash.  ``prior`` is the share of toxic texts hidden in the unlabelled; by default rows without
     a label are taken to hold as many as rows with one.  Features need ``least_texts`` confirmed
     texts, and to be twice as common there and beyond what chance explains.
     """
     if prior is None:
-        toxic, clean, open_ = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic").isNull())).first()
+        toxic, clean, open_ = labels.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic").isNull())).first()
         prior = toxic / max(toxic + clean, 1) * open_ / max(open_ + clean, 1)
     prior = min(max(prior, 0.001), 0.5)
-    known = texts.select("*", F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("confirmed"))
-    sample = bounded_sample(known.where("confirmed"), most_texts).union(
+    known = labels.select("doc_id", F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("confirmed"))
+    sample = texts_of(documents, bounded_sample(known.where("confirmed"), most_texts).union(
         bounded_sample(known.where("not confirmed"), 2 * most_texts)
-    )
+    ))
     totals = {r["confirmed"]: r["count"] for r in sample.groupBy("confirmed").count().collect()}
     ratio = ((F.col("toxic") + 0.1) / (totals.get(True, 0) + 1)) / ((F.col("other") + 1) / (totals.get(False, 0) + 1))
     expected = (F.col("other") + 1) * (totals.get(True, 0) / (totals.get(False, 0) + 1))

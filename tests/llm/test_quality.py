@@ -51,14 +51,15 @@ def test_rules_take_odd_rows(odd_docs, no_docs):
 def test_toxicity_from_confirmed_and_unlabelled(spark, odd_docs, no_docs):
     """Made-up insults mark toxic texts; half of the toxic ones carry no label."""
     text = lambda i: prose(i, 60) + (" you grubwort" if i % 5 == 0 else "")
-    rows = [(text(i), (1 if i % 2 else None) if i % 5 == 0 else (0 if i % 3 else None)) for i in range(800)]
-    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), prior=0.11)
+    rows = [(i, text(i), (1 if i % 2 else None) if i % 5 == 0 else (0 if i % 3 else None)) for i in range(800)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(texts, texts, prior=0.11)
     new = spark.createDataFrame([(i, text(i)) for i in range(5000, 5300)], "i long, text string")
     scores = {r.i: r.s for r in new.select("i", model.score(F.col("text")).alias("s")).collect()}
     assert np.mean([(s >= 0.5) == (i % 5 == 0) for i, s in scores.items()]) > 0.97
     odd = odd_docs.select(model.score(F.col("text")).alias("s"))
     assert odd.where("s between 0 and 1").count() == odd_docs.count()
-    unlabelled = fit_toxicity(no_docs.select("text", F.lit(None).cast("int").alias("toxic")))
+    unlabelled = fit_toxicity(no_docs, no_docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
     assert odd_docs.select(unlabelled.score(F.col("text")).alias("s")).where("s < 0.5").count() == odd_docs.count()
 
 
@@ -68,9 +69,10 @@ def test_additive_model_learns_a_pair_and_scores_odd_texts(spark, odd_docs, no_d
     either = ((table[:, 0] > 0.5) ^ (table[:, 1] > 0.5)).astype(float)  # neither feature tells alone
     model = fit_additive(table[:3000], either[:3000], rounds=20, pair_rounds=60)
     assert ((model.predict(table[3000:]) > 0.5) == either[3000:]).mean() > 0.9
-    rows = [(prose(i, 50) if i % 3 else prose(i, 50).upper(), int(i % 3 > 0)) for i in range(300)]
-    fitted = fit_quality(spark.createDataFrame(rows, "text string, quality int"))
+    rows = [(i, prose(i, 50) if i % 3 else prose(i, 50).upper(), int(i % 3 > 0)) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    fitted = fit_quality(texts, texts)
     assert (fitted.predict(feature_table([prose(900, 50).encode()])) > 0.9).all()
     assert (fitted.predict(feature_table([prose(901, 50).upper().encode()])) < 0.1).all()
     assert odd_docs.select(fitted.score(F.col("text")).alias("s")).where("s between 0 and 1").count() == odd_docs.count()
-    assert 0 < fit_quality(no_docs.select("text", F.lit(1).alias("quality"))).predict(feature_table([None]))[0] < 1
+    assert 0 < fit_quality(no_docs, no_docs.select("doc_id", F.lit(1).alias("quality"))).predict(feature_table([None]))[0] < 1
