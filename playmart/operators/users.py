@@ -66,13 +66,18 @@ def account_uids(accounts: DataFrame) -> DataFrame:
     return accounts.select("uid").distinct()
 
 
+#: Logins of one user and day that one task repeats account rows for at a time.
+LOGIN_BLOCK = 1000
+
+
 def daily_active_users(accounts: DataFrame, logins: DataFrame, day) -> DataFrame:
     """Every pair of a login of the day(s) and an account row of the same user.
 
     ``day`` is one day key or a list of them.  Logins are first counted per
     (user, day), combined map-side so a user with very many logins ships one
     row per task; the counts are joined to the accounts and each account row is
-    then repeated once per login.
+    then repeated once per login.  A count is cut into blocks that are dealt out
+    first, so no task repeats all rows of one user.
     """
     days = [day] if isinstance(day, str) else list(day)
     per_user = (
@@ -81,7 +86,11 @@ def daily_active_users(accounts: DataFrame, logins: DataFrame, day) -> DataFrame
         .agg(F.count("*").alias("_n"))
     )
     joined = accounts.join(per_user, "uid", "inner")
-    repeated = joined.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    blocks = joined.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(LOGIN_BLOCK).cast("long"))))
+    last = F.least(F.col("_n"), F.col("_first") + LOGIN_BLOCK - 1)
+    # a given number of partitions, as adaptive execution would merge blocks, which are small until repeated
+    tasks = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = blocks.repartition(tasks, "uid", "data_dt", "_first").withColumn("_i", F.explode(F.sequence("_first", last)))
     return repeated.select(*ACCOUNT_COLUMNS, "data_dt")
 
 

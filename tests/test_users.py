@@ -1,5 +1,7 @@
 """Active users: as-written and intended windows on a small built scenario."""
 
+from pyspark.sql import functions as F
+
 from playmart.functions.days import shift_day
 from playmart.operators.users import (
     active_user_profiles,
@@ -93,3 +95,12 @@ def test_activity_streaks(spark):
         1: (3, shift_day(D, -5), shift_day(D, -3), 2),
         2: (2, shift_day(D, -3), shift_day(D, -2), 0),
     }
+
+
+def test_one_very_active_user_is_spread_over_tasks(spark):
+    accounts = user_accounts(channel_tables(spark, [(1, "users_app"), (2, "users_app")]))
+    logins = spark.range(1_000_000).selectExpr("1L as uid", f"'{D}' as data_dt")
+    rows = daily_active_users(accounts, logins, D)
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000
+    assert max(per_task) < 400_000
