@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.llm import decontamination, near_duplicates, packing, quality_rules, secrets, sharding, token_blocks
 from playmart.llm.labelled import held_out
 from playmart.llm.quality_model import fit_quality
-from playmart.llm.storage import shared_folder
+from playmart.sources.storage import shared_folder
 from playmart.llm.toxicity import fit_toxicity
 
 TOKENIZER = "byte_bpe_50k.json"

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from playmart.llm.packing import pack_by_binary_length, write_length_buckets
-from playmart.llm.storage import shared_folder
+from playmart.sources.storage import shared_folder
 from playmart.llm.token_blocks import pack_bits, read_id_range, read_token_documents, unpack_bits, write_token_blocks
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
