@@ -26,8 +26,8 @@ PLAIN = bytes(ord(c.lower()) if (c := chr(i)).isalnum() or i > 127 else 32 for i
 PASSAGE, STRIDE = 40, 20
 #: Terms per row of the summed products.
 TERMS = 64
-#: Codes of words that are no terms: one that no item holds, one of many items, and the gap between texts.
-OTHER, FUNCTION, GAP = -1, -2, -3
+#: Codes of words that are no terms, and of the gap between texts.
+OTHER, GAP = -1, -2
 
 
 def plain_words(text: str | bytes | None) -> list[bytes]:
@@ -54,11 +54,12 @@ class BenchmarkIndex:
 
     items: list[tuple[int, list[bytes], list[bytes]]]  # id, words, words of the answer
     passages: list[tuple[int, list[bytes]]]  # place in items, words
-    codes: dict[bytes, int]  # terms from 0, function words
+    codes: dict[bytes, int]  # terms from 0
     size: int  # number of terms
-    weight: np.ndarray | None = None  # per term, and last that of any other word
+    weight: np.ndarray | None = None  # per term
     latent: np.ndarray | None = None  # per term, weighted
     targets: np.ndarray | None = None  # per passage, unit length
+    squares: np.ndarray | None = None  # per passage, squared weights of its words
 
     @classmethod
     def of(cls, rows: list[tuple[int, str | None, str | None]], answer_words: int = 8) -> BenchmarkIndex:
@@ -70,8 +71,7 @@ class BenchmarkIndex:
         held = Counter(word for _, words in passages for word in set(words))
         # terms of many items are function words, which weigh next to nothing
         terms = sorted(word for word, n in held.items() if n <= max(3, len(passages) // 20))
-        codes = {**dict.fromkeys(held, FUNCTION), **{word: i for i, word in enumerate(terms)}}
-        return cls(items, passages, codes, len(terms))
+        return cls(items, passages, {word: i for i, word in enumerate(terms)}, len(terms))
 
     def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the texts laid end to end, with gaps that keep windows inside one text, and where each starts."""
@@ -130,7 +130,7 @@ def fit_latent_space(docs: DataFrame, index: BenchmarkIndex, dimensions: int = 6
     for row in summed.collect():  # bounded by the benchmark's terms
         product[row["block"] * TERMS : (row["block"] + 1) * TERMS] += np.frombuffer(row["sums"], np.float32).reshape(TERMS, -1)
     seen, product = product[:size, -1], product[:size, :-1]
-    own = [(code, at) for at, (_, words) in enumerate(index.passages) for w in words if (code := index.codes[w]) >= 0]
+    own = [(code, at) for at, (_, words) in enumerate(index.passages) for w in words if (code := index.codes.get(w, OTHER)) >= 0]
     terms, passage = np.array(own, np.int64).reshape(-1, 2).T
     items = np.zeros_like(product)
     passage_products(terms, passage, probe, items)
@@ -142,7 +142,8 @@ def fit_latent_space(docs: DataFrame, index: BenchmarkIndex, dimensions: int = 6
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > 1e-6 * max(values.max(initial=0), 1e-12)
     basis = np.linalg.svd(y @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)[0][:, :dimensions]
-    index.weight = np.append(weight, np.log(seen.sum() + size + 1)) if size else np.ones(1)
+    index.weight = weight
+    index.squares = np.bincount(passage, weight[terms] ** 2, len(index.passages))
     index.latent = (basis * weight[:, None]).astype(np.float32)
     targets = np.zeros((len(index.passages), basis.shape[1]), np.float32)
     np.add.at(targets, passage, index.latent[terms])
@@ -155,18 +156,17 @@ def near_windows(
 ) -> Iterator[tuple[int, int, int]]:
     """(text, first word, passage) of every window near a benchmark passage.
 
-    A window needs ``least_share`` of its squared TF-IDF norm in the benchmark's terms, and then
-    ``least_cosine`` to the passage in the latent space.
+    The squared weights of a window's terms need ``least_share`` of the passage's, whatever other words
+    are around them, and the window ``least_cosine`` to the passage in the latent space.
     """
     codes, starts = index.encode(texts)
     if not len(codes) or not index.size:
         return
-    square = np.append(index.weight**2, [0, 0, 0])  # codes below 0 count from the end
-    square[[OTHER, FUNCTION, GAP]] = index.weight[-1] ** 2, 0, 0
-    all_, known = (np.append(0, np.cumsum(v)) for v in (square[codes], np.where(codes >= 0, square[codes], 0)))
+    known = np.append(0, np.cumsum(np.append(index.weight**2, [0, 0])[codes]))  # codes below 0 count from the end
     first = np.arange(0, len(codes), STRIDE)
-    last = np.minimum(first + PASSAGE, len(codes))
-    first = first[(known[last] - known[first] >= np.maximum(least_share * (all_[last] - all_[first]), 1e-9))]
+    held = known[np.minimum(first + PASSAGE, len(codes))] - known[first]
+    some = held >= max(least_share * index.squares.min(), 1e-9)
+    first, held = first[some], held[some]
     for at in range(0, len(first), 4096):
         window = first[at : at + 4096]
         inside = np.append(codes, [GAP] * PASSAGE)[window[:, None] + np.arange(PASSAGE)]
@@ -174,6 +174,8 @@ def near_windows(
         vector = np.add.reduceat(index.latent[inside[row, column]], np.searchsorted(row, np.arange(len(window))))
         vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
         near, passage = np.nonzero(vector @ index.targets.T >= least_cosine)
+        enough = held[at + near] >= least_share * index.squares[passage]
+        near, passage = near[enough], passage[enough]
         text = np.searchsorted(starts, window[near] + STRIDE, side="right") - 1
         yield from zip(text.tolist(), (window[near] - starts[text]).tolist(), passage.tolist())
 

@@ -31,6 +31,17 @@ def test_copies_and_paraphrases_leak(spark, odd_docs, no_docs):
     assert find_leaks(odd_docs, benchmark.where("item_id > 80")).count() == 0
 
 
+def test_short_copies_are_found_in_a_large_corpus(spark):
+    """Texts of the items' own words, many times over, make every other word rare by comparison."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(10)]
+    words = np.array(" ".join(t for _, t in items).split())
+    draw = np.random.default_rng(4)
+    rows = [(i, f"{prose(i, 40 + 2 * i)} {t} {prose(i + 50, 60)}") for i, t in items]
+    rows += [(100 + i, " ".join(draw.permutation(words))) for i in range(1000)]
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i in range(10)}
+
+
 def test_common_subsequence():
     draw = np.random.default_rng(2)
     for _ in range(30):
