@@ -69,8 +69,13 @@ class BenchmarkIndex:
             (at, words[a : a + 2 * PASSAGE]) for at, (_, words, _) in enumerate(items) for a in range(0, len(words), 2 * PASSAGE)
         ]
         held = Counter(word for _, words in passages for word in set(words))
-        # terms of many items are function words, which weigh next to nothing
-        terms = sorted(word for word, n in held.items() if n <= max(3, len(passages) // 20))
+        # words of many passages are function words, except for the rarer half of any passage, by which alone
+        # an item that stands in the benchmark many times can be found
+        terms = {word for word, n in held.items() if n <= max(3, len(passages) // 20)}
+        for own in {frozenset(words) for _, words in passages}:
+            middle = sorted(held[word] for word in own)[len(own) // 2]
+            terms.update(word for word in own if held[word] <= middle)
+        terms = sorted(terms)
         return cls(items, passages, {word: i for i, word in enumerate(terms)}, len(terms))
 
     def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:

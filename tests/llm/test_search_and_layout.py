@@ -42,6 +42,15 @@ def test_short_copies_are_found_in_a_large_corpus(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i in range(10)}
 
 
+def test_repeated_items_are_found(spark):
+    """One item stands in the benchmark five times, and a variant of it once."""
+    text = prose(900, 40)
+    items = [(i, prose(700 + i, 30)) for i in range(12)] + [(100 + i, text) for i in range(5)] + [(105, f"{text} more words")]
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {text} {prose(2, 100)}"), (2, prose(3, 200))], "doc_id long, text string")
+    leaks = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 100 + i) for i in range(6)}
+
+
 def test_common_subsequence():
     draw = np.random.default_rng(2)
     for _ in range(30):
