@@ -217,15 +217,19 @@ def _leaks_of(docs: DataFrame, index: BenchmarkIndex, *limits: float) -> DataFra
     def check(index_items: list, words: list[bytes], near: dict[int, set[int]]) -> Iterator[tuple]:
         for item, places in near.items():
             item_id, wanted, answer = index_items[item]
-            best, done = (0.0, 0.0), -1
+            best = (0.0, 0.0)
             for start in sorted(places):
-                if start < done:  # the last region held this window
-                    continue
-                region = words[max(0, start - len(wanted)) : (done := start + PASSAGE + len(wanted))]
+                # whatever copy the window touches lies in this region
+                region = words[max(0, start - len(wanted)) : max(0, start + PASSAGE + len(wanted))]
                 share = common_subsequence(wanted, region) / len(wanted)
-                if share >= paraphrased:
-                    best = max(best, (share, common_subsequence(answer, region) / len(answer)))
-            if best[0] >= copied or best[0] >= paraphrased and best[1] >= answered:
+                if share < min(copied, paraphrased):
+                    continue
+                told = common_subsequence(answer, region) / len(answer)
+                if share >= copied or told >= answered:
+                    best = max(best, (share, told))
+                if best == (1.0, 1.0):
+                    break
+            if best[0]:
                 yield item_id, *best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

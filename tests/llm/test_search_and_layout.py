@@ -51,6 +51,17 @@ def test_repeated_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 100 + i) for i in range(6)}
 
 
+def test_every_place_of_an_item_counts(spark):
+    """Short items right after a text's first words, and a fuller mention without the answer before one with it."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(18 + 12 * (i == 9)))) for i in range(10)]
+    rows = [(i, f"{prose(i, i)} {t} {prose(i + 50, 100)}") for i, t in items[:9]]
+    words = items[9][1].split()
+    rows.append((9, " ".join([*words[:21], prose(60, 300), *words[:11], *words[-8:], prose(61, 50)])))
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(i, i) for i in range(10)}
+    assert [(round(r.common, 2), r.answer) for r in leaks if r.doc_id == 9] == [(0.63, 1.0)]
+
+
 def test_common_subsequence():
     draw = np.random.default_rng(2)
     for _ in range(30):
