@@ -2,9 +2,9 @@
 
 Each text becomes a vector of transformed statistics.  For every language and source the
 minimum-covariance-determinant estimate finds the centre and spread of the
-densest share of texts: starting from medians and quartile ranges, each step
+densest half of the texts: starting from the shortest half of each statistic, each step
 refits both on the texts nearest to the last fit, which never raises the
-determinant.  Texts whose Mahalanobis distance exceeds the limit are rejected.
+determinant.  So up to nearly half of a group may be junk of one kind.  Texts whose Mahalanobis distance exceeds the limit are rejected.
 """
 
 from __future__ import annotations
@@ -76,20 +76,28 @@ def fit_of(centers: pa.Array, covariances: pa.Array) -> pa.Array:
     )
 
 
-def minimum_determinant_fits(rows: DataFrame, share: float = 0.75, most_steps: int = 10) -> DataFrame:
+def minimum_determinant_fits(rows: DataFrame, share: float = 0.51, most_steps: int = 10) -> DataFrame:
     """(``peer``, ``center``, ``inverse``) for each ``peer`` of ``rows`` (``peer``, ``x``).
 
     ``share`` of each group's rows is what the fit has to hold.  All rows count; they
     are summed within tasks before any shuffle, whatever a group's size.
     """
     x = [F.col("x")[i] for i in range(SIZE)]
-    quartiles = rows.groupBy("peer").agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, v in enumerate(x)))
+    steps = 40
+    quantiles = rows.groupBy("peer").agg(*(
+        F.percentile_approx(v, [k / steps for k in range(steps + 1)], 1000).alias(f"q{i}") for i, v in enumerate(x)
+    ))
+
+    def shortest_half(q: Column) -> Column:
+        half = lambda k: F.struct((q[k + steps // 2] - q[k]).alias("width"), ((q[k + steps // 2] + q[k]) / 2).alias("middle"))
+        return F.array_min(F.array(*(half(k) for k in range(steps // 2 + 1))))
+
+    halves = quantiles.select("peer", *(shortest_half(F.col(f"q{i}")).alias(f"h{i}") for i in range(SIZE)))
     start = F.array(*(
-        F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)
-        for i in range(SIZE) for j in range(SIZE)
+        F.pow(F.col(f"h{i}.width") / 1.349, 2) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)
     ))
-    medians = F.array(*(F.col(f"q{i}")[1] for i in range(SIZE)))
-    fits = stored(quartiles.select("peer", fit_of(medians, start).alias("fit")).select("peer", "fit.*"))
+    middles = F.array(*(F.col(f"h{i}.middle") for i in range(SIZE)))
+    fits = stored(halves.select("peer", fit_of(middles, start).alias("fit")).select("peer", "fit.*"))
     determinant = None
     for _ in range(most_steps):
         near = rows.join(fits, "peer").select("peer", "x", squared_distance().alias("d2"))

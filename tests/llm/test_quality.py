@@ -40,6 +40,15 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert len(kept) >= 595
 
 
+def test_a_third_of_a_source_is_junk(spark):
+    """Made-up texts full of symbols, as many as half of the ordinary ones around them."""
+    rows = [(i, prose(i, 40 + i % 90), "en", "one") for i in range(600)]
+    rows += [(1000 + i, prose(i, 80).replace(" ", "### ") + "$", "en", "one") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in apply_quality_rules(docs).where("kept").collect()}
+    assert len([i for i in kept if i < 1000]) >= 595 and not [i for i in kept if i >= 1000]
+
+
 def test_rules_take_odd_rows(odd_docs, no_docs):
     verdicts = apply_quality_rules(odd_docs)
     assert verdicts.count() == odd_docs.count()
