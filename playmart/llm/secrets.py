@@ -3,8 +3,9 @@
 Known shapes (assigned passwords and tokens, access keys, long hexadecimal
 strings) are found by pattern.  Other secrets show by being random: in runs of
 one character class a window slides along, its Shannon entropy kept up to date from the
-count of the character that enters and of the one that leaves, and a run with
-a window above its class's limit is reported unless an allowed pattern covers it.
+count of the character that enters and of the one that leaves.  Known shapes and placeholders
+are cut out of a run first; what is left is reported if it has
+a window above its class's limit, unless an allowed pattern covers it.
 Positions count characters from 0; an end is exclusive.
 """
 
@@ -35,13 +36,14 @@ class CharacterClass:
 
 #: Twenty random hexadecimal digits have about 3.4 bits each, random letters and digits 4.1; words have fewer.
 CLASSES = (CharacterClass("0-9A-Fa-f", 20, 3.1), CharacterClass("A-Za-z0-9+/_=-", 20, 3.8))
-#: Runs that match one of these in full are no secrets: words and paths, numbers, UUIDs, placeholders.
+#: Runs that match one of these in full are no secrets: words and paths, numbers, UUIDs.
 ALLOWED = (
     r"[A-Za-z_/=-]+",
     r"[0-9+/_=-]+",
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
-    r"(?i).*(example|sample|dummy|placeholder|xxxx|1234567).*",
 )
+#: A piece between separators that names itself a placeholder; the rest of its run may still be a secret.
+PLACEHOLDER = r"(?<![0-9A-Za-z+])[0-9A-Za-z+]*(?i:example|sample|dummy|placeholder|xxxx|1234567)[0-9A-Za-z+]*"
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 MASK = "[SECRET]"
 
@@ -91,8 +93,21 @@ def highest_entropy(run: Column, width: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(run)), start, step, lambda state: state["best"])
 
 
-def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: tuple[str, ...]) -> Column:
-    """Spans of runs of one character class that hold a random window and match no allowed pattern."""
+def parts_outside(span: Column, taken: Column) -> Column:
+    """What the spans ``taken``, sorted by start, leave of a span."""
+    part = lambda start, end: F.struct(start.alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"), end.alias("end"))
+
+    def step(state: Column, cut: Column) -> Column:
+        before = F.array(part(state["at"], F.least(cut["start"], span["end"])))
+        return F.struct(F.greatest(state["at"], cut["end"]).alias("at"), F.concat(state["parts"], before).alias("parts"))
+
+    first = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+    return F.aggregate(taken, first, step, lambda state: F.concat(state["parts"], F.array(part(state["at"], span["end"]))))
+
+
+def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: tuple[str, ...], taken: Column) -> Column:
+    """Spans of runs of one character class, or of their parts outside the spans ``taken`` and
+    placeholders, that hold a random window and match no allowed pattern."""
     run_pattern = f"([{kind.characters}]{{{kind.window},}})"
 
     def random(span: Column) -> Column:
@@ -102,14 +117,18 @@ def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: tuple[st
             fine = fine | run.rlike(f"^(?:{pattern})$")
         return ~fine & (highest_entropy(run, kind.window) >= kind.least_bits)
 
-    return when_found(text, run_pattern, F.filter(spans(text, run_pattern, 1, kind.window, rank, "entropy"), random))
+    harmless = when_found(text, PLACEHOLDER, spans(text, f"({PLACEHOLDER})", 1, 1, rank, "entropy"))
+    cuts = F.array_sort(F.concat(taken, harmless))
+    parts = F.flatten(F.transform(spans(text, run_pattern, 1, kind.window, rank, "entropy"), lambda run: parts_outside(run, cuts)))
+    long = F.filter(parts, lambda part: part["end"] - part["start"] >= kind.window)
+    return when_found(text, run_pattern, F.filter(long, random))
 
 
 def find_secrets(docs: DataFrame, classes: tuple[CharacterClass, ...] = CLASSES, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with a column ``secrets``: spans by start, then kind, of what its ``text`` holds.
 
-    A null or empty text has none.  A random run is added only where it touches no known shape
-    and no run of an earlier class.
+    A null or empty text has none.  Of a random run, only what lies outside known shapes
+    and runs of an earlier class is added.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(*(
@@ -118,8 +137,7 @@ def find_secrets(docs: DataFrame, classes: tuple[CharacterClass, ...] = CLASSES,
     ))
     found = docs.withColumn("secrets", known)
     for kind in classes:
-        apart = lambda new: ~F.exists("secrets", lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
-        found = found.withColumn("secrets", F.concat("secrets", F.filter(random_runs(text, kind, len(SHAPES), allowed), apart)))
+        found = found.withColumn("secrets", F.concat("secrets", random_runs(text, kind, len(SHAPES), allowed, F.col("secrets"))))
     return found.withColumn("secrets", F.array_sort("secrets"))
 
 

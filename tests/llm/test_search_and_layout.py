@@ -98,6 +98,15 @@ def test_secrets_match_the_patterns(spark, odd_docs, no_docs):
     assert find_secrets(no_docs).count() == 0
 
 
+def test_secrets_beside_other_parts_of_a_run(spark):
+    """Made-up keys joined to an access key or to a path with a harmless word."""
+    key, access = "zQ8f+3kLm9Xw2PbV7tRj5sNdGh4Yc6Ua1EoKi0Tq", "AKIA" + "B7" * 8
+    texts = [f"use {access}/{key} now", f"in samples/upload/{key} now", f"in {key}/example now", "in my-example9Xw2PbV7tRj5sNdGh4Yc now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    masked = [r.text for r in mask_secrets(find_secrets(docs)).orderBy("doc_id").collect()]
+    assert masked == ["use [SECRET][SECRET] now", "in samples[SECRET] now", "in [SECRET]example now", texts[3]]
+
+
 def test_entropy_of_the_best_window(spark):
     runs = ["abcdefghij" * 3, "a" * 25, "zQ8f+3kLm9Xw2PbV7tRj5sNd", "aaaaaaaaaaaaaaaaaaaabcdefgh"]
     entropy = lambda w: sum(-w.count(c) / 20 * math.log2(w.count(c) / 20) for c in set(w))
