@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as text of the page.
 UNSEEN = frozenset("script style template noscript head title select option textarea button svg math iframe object canvas datalist".split())
+#: Elements that can stand in a head; any other ends one that was left open, as text does.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -87,7 +89,13 @@ class PageTree(HTMLParser):
                 return None
         return None
 
+    def _end_head(self) -> None:
+        if depth := self._find({"head"}, UNSEEN - {"head"}):
+            self._close(depth)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS and (depth := self._find({"p"}, {"td", "th", "button", "object"})):
             self._close(depth)
         if tag in ENDS and (depth := self._find(*ENDS[tag])):
@@ -112,6 +120,8 @@ class PageTree(HTMLParser):
             self._close(depth)
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._end_head()
         tags = [tag for tag, _, _ in self._open]
         if UNSEEN.isdisjoint(tags):
             self._parts.append(data)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from playmart.llm.decontamination import common_subsequence, find_leaks, plain_words, without_leaks
-from playmart.llm.main_text import fit_main_text
+from playmart.llm.main_text import fit_main_text, page_tree
 from playmart.llm.secrets import SHAPES, find_secrets, highest_entropy, mask_secrets
 from playmart.llm.sharding import shard_by_bytes
 from tests.llm.conftest import prose
@@ -140,6 +140,10 @@ def test_main_text_of_unseen_pages(spark):
     page = ('<title>T</title><div class="comments"><p>Nice one, thanks.</p></div><div class=menu><a href=x>Home</a></div><script>var t="</p>";</script>'
             '<div class="story"><h1>Fish &amp; chips</h1><p><b>First\n  line.<br><p>Second &#233; line, longer than the first.</div>')
     assert model.text(page) == "Fish & chips\nFirst line.\nSecond é line, longer than the first."
+    head = "<html><head><title>T</title><meta charset=utf-8><noscript><img src=x></noscript>"
+    for start in (f"{head}<body>", head, f"{head}</head><body>"):
+        assert model.text(start + page.partition("</title>")[2]) == model.text(page)
+    assert [n.text for n in page_tree(f"{head}\nplain text") if n.text] == ["plain text"]
     odd = [None, "", "<", "<p", "</div></div>", "<div>" * 3000, "&amp", "<!-- x", "<![CDATA[ x", "<script>x"]
     table = spark.createDataFrame([(h,) for h in odd], "html string").select(model.extract(F.col("html")).alias("t")).collect()
     assert table[0].t == "" and table[1].t == "" and all(r.t is not None for r in table)
