@@ -76,8 +76,9 @@ def daily_active_users(accounts: DataFrame, logins: DataFrame, day) -> DataFrame
     ``day`` is one day key or a list of them.  Logins are first counted per
     (user, day), combined map-side so a user with very many logins ships one
     row per task; the counts are joined to the accounts and each account row is
-    then repeated once per login.  A count is cut into blocks that are dealt out
-    first, so no task repeats all rows of one user.
+    then repeated once per login.  Only users with more than ``LOGIN_BLOCK`` logins
+    are cut into blocks and dealt out first, so no task repeats all their rows;
+    all others skip that shuffle.
     """
     days = [day] if isinstance(day, str) else list(day)
     per_user = (
@@ -85,13 +86,16 @@ def daily_active_users(accounts: DataFrame, logins: DataFrame, day) -> DataFrame
         .groupBy("uid", "data_dt")
         .agg(F.count("*").alias("_n"))
     )
-    joined = accounts.join(per_user, "uid", "inner")
-    blocks = joined.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(LOGIN_BLOCK).cast("long"))))
+    one, block = F.lit(1).cast("long"), F.lit(LOGIN_BLOCK).cast("long")
+    light = accounts.join(per_user.where(F.col("_n") <= LOGIN_BLOCK), "uid").withColumn("_i", F.explode(F.sequence(one, "_n")))
+    heavy = accounts.join(per_user.where(F.col("_n") > LOGIN_BLOCK), "uid")
+    blocks = heavy.withColumn("_first", F.explode(F.sequence(one, F.col("_n"), block)))
     last = F.least(F.col("_n"), F.col("_first") + LOGIN_BLOCK - 1)
     # a given number of partitions, as adaptive execution would merge blocks, which are small until repeated
     tasks = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = blocks.repartition(tasks, "uid", "data_dt", "_first").withColumn("_i", F.explode(F.sequence("_first", last)))
-    return repeated.select(*ACCOUNT_COLUMNS, "data_dt")
+    dealt = blocks.repartition(tasks, "uid", "data_dt", "_first").withColumn("_i", F.explode(F.sequence("_first", last)))
+    columns = (*ACCOUNT_COLUMNS, "data_dt")
+    return light.select(*columns).unionByName(dealt.select(*columns))
 
 
 def daily_active_users_intended(accounts: DataFrame, logins: DataFrame, day) -> DataFrame:

@@ -134,8 +134,9 @@ def ensure_ingested(ctx: JobContext, days: list[str], lines_per_pass: int | None
         ingest_days(ctx, batch)
 
 
-def stored_plays(ctx: JobContext) -> DataFrame:
-    return ctx.warehouse.read(PLAYS_TABLE, PLAYS)
+def stored_plays(ctx: JobContext, days: list[str] | None = None) -> DataFrame:
+    """Ingested plays of ``days``, or of every day."""
+    return ctx.warehouse.read(PLAYS_TABLE, PLAYS, days)
 
 
 def all_ingested(ctx: JobContext, days: list[str]) -> bool:
@@ -149,7 +150,7 @@ def ingest_day(spark: SparkSession, tables_dir: str, day: str | None = None) ->
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.log_day
     ingest_days(ctx, [day])
-    return stored_plays(ctx).where(F.col("data_dt") == day)
+    return stored_plays(ctx, [day])
 
 
 def ingest_all_days(spark: SparkSession, tables_dir: str, rebuild: bool = False) -> DataFrame:
@@ -163,7 +164,7 @@ def ingest_all_days(spark: SparkSession, tables_dir: str, rebuild: bool = False)
     if rebuild:
         ctx.warehouse.forget(INGEST_JOB, "ingest", days)
     ensure_ingested(ctx, days)
-    return stored_plays(ctx).where(F.col("data_dt").isin(days))
+    return stored_plays(ctx, days)
 
 
 def archive_records(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
@@ -202,10 +203,8 @@ def stage_plays_as_text(spark: SparkSession, tables_dir: str, day: str | None =
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.log_day
     day_plays = logs.plays(logs.classify_lines(ctx.client_log.where(F.col("data_dt") == day)))
-    path = ctx.warehouse.partition_path(STAGED_TABLE, day)
-    write_delimited_text(logs.staged_play_lines(day_plays), path)
-    ctx.warehouse.mark_finished(INGEST_JOB, "stage", [day])
-    return read_staged_text(spark, path).select(F.lit(day).alias("data_dt"), F.col("value").alias("line"))
+    ctx.warehouse.replace_partition(STAGED_TABLE, day, lambda path: write_delimited_text(logs.staged_play_lines(day_plays), path))
+    return read_staged_text(spark, ctx.warehouse.partition_folder(STAGED_TABLE, day)).select(F.lit(day).alias("data_dt"), F.col("value").alias("line"))
 
 
 def load_staged_play_text(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
@@ -216,9 +215,9 @@ def load_staged_play_text(spark: SparkSession, tables_dir: str, day: str | None
     """
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.log_day
-    if ("stage", day) not in ctx.warehouse.finished(INGEST_JOB):
+    if not ctx.warehouse.partition_folder(STAGED_TABLE, day):
         stage_plays_as_text(spark, tables_dir, day)
-    staged = read_staged_text(spark, ctx.warehouse.partition_path(STAGED_TABLE, day))
+    staged = read_staged_text(spark, ctx.warehouse.partition_folder(STAGED_TABLE, day))
     ctx.warehouse.overwrite_partition(logs.plays_from_staged_lines(staged, day), TEXT_LOADED_TABLE, day)
-    return ctx.warehouse.read(TEXT_LOADED_TABLE, PLAYS).where(F.col("data_dt") == day)
+    return ctx.warehouse.read_partition(TEXT_LOADED_TABLE, PLAYS, day)
 

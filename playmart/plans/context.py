@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.operators.logs import classify_lines, plays
 from playmart.operators.songs import song_dimension
 from playmart.operators.users import CHANNELS, user_accounts
-from playmart.sources.tables import days_present, read_table, resolve_day, spread_small_input
+from playmart.sources.tables import read_table, resolve_day, spread_small_input
 from playmart.sources.warehouse import Warehouse
 
 
@@ -68,9 +68,9 @@ class JobContext:
         return {r["data_dt"]: (r["n"], str(r["v"])) for r in seen.collect() if r["data_dt"] is not None}
 
     def table_version(self, *names: str) -> str:
-        """Version of whole input tables, by their files."""
-        files = [self.table(n).select(*FILE_FIELDS).distinct().agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))) for n in names]
-        return "-".join(str(f.first()[0]) for f in files)
+        """Version of whole input tables, by their files; one pass over file names, sizes and times."""
+        files = reduce(DataFrame.union, (self.table(n).select(*FILE_FIELDS).distinct() for n in names))
+        return str(files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0])
 
     @cached_property
     def _log_versions(self) -> dict[str, tuple[int, str]]:
@@ -90,10 +90,15 @@ class JobContext:
         """Sorted days present in the client log."""
         return sorted(self.log_day_lines)
 
+    @cached_property
+    def login_versions(self) -> dict[str, tuple[int, str]]:
+        """Rows and version per day of the logins."""
+        return self.day_versions("logins")
+
     @cached_property
     def login_days(self) -> list[str]:
         """Sorted days present in the logins."""
-        return days_present(self.logins)
+        return sorted(self.login_versions)
 
     @cached_property
     def log_day(self) -> str:

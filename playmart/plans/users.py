@@ -41,16 +41,20 @@ def _store_daily(ctx: JobContext, days: list[str], table: str = DAILY_USERS_TABL
 
 def _daily_versions(ctx: JobContext, days: list[str]) -> dict[str, str]:
     """Version of what each day's active users are built from: the accounts and the day's logins."""
-    accounts, logins = ctx.table_version(*CHANNELS), ctx.day_versions("logins")
+    accounts, logins = ctx.table_version(*CHANNELS), ctx.login_versions
     return {d: f"{accounts}|{logins.get(d, (0, ''))[1]}" for d in days}
 
 
+def _replace_daily(ctx: JobContext, day: str) -> None:
+    _store_daily(ctx, [day])
+    ctx.warehouse.mark_finished(DAILY_JOB, "daily", [day], _daily_versions(ctx, [day]))
+
+
 def daily_active(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Replace and return the day's active-user rows: every login paired with every account."""
     ctx = JobContext(spark, tables_dir)
     day = day or ctx.login_day
-    _store_daily(ctx, [day])
-    ctx.warehouse.mark_finished(DAILY_JOB, "daily", [day], _daily_versions(ctx, [day]))
+    _replace_daily(ctx, day)
     return ctx.warehouse.read_partition(DAILY_USERS_TABLE, DAILY_USERS, day)
 
 
@@ -80,7 +84,7 @@ def daily_active_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = JobContext(spark, tables_dir)
     days = ctx.login_days
     ensure_daily(ctx, days)
-    return ctx.warehouse.read(DAILY_USERS_TABLE, DAILY_USERS).where(F.col("data_dt").isin(days))
+    return ctx.warehouse.read(DAILY_USERS_TABLE, DAILY_USERS, days)
 
 
 def user_days(spark: SparkSession, tables_dir: str, day: str | None = None, lookback: int = 7) -> DataFrame:
@@ -188,10 +192,10 @@ def nightly_user_job(spark: SparkSession, tables_dir: str, day: str | None = Non
     window = ctx.login_days_between(shift_day(day, -7), day)
     if "daily" not in done:
         ensure_daily(ctx, [d for d in window if d != day])
-        daily_active(spark, tables_dir, day)
+        _replace_daily(ctx, day)
         wh.mark_finished(NIGHTLY_JOB, "daily", [day])
     if "seven_day" not in done:
-        history = wh.read(DAILY_USERS_TABLE, DAILY_USERS)
+        history = wh.read(DAILY_USERS_TABLE, DAILY_USERS, window)
         rows = ops.seven_day_active_users_from_history(history, day)
         _publish_active(ctx, rows, day, ACTIVE_USERS_TABLE, SERVING_ACTIVE_TABLE)
         wh.mark_finished(NIGHTLY_JOB, "seven_day", [day])

@@ -3,6 +3,10 @@
 Connection details and credentials are always supplied by the caller.
 """
 
+from __future__ import annotations
+
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SERVING_URL_CONF = "spark.playmart.serving.url"
@@ -24,19 +28,49 @@ def write_jdbc(
     max_connections: int = MAX_CONNECTIONS,
     batch_size: int = 10000,
 ) -> None:
-    """Replace the contents of ``table`` with ``df``.
+    """Replace the contents of ``table`` with ``df``, all at once.
 
-    At most ``max_connections`` tasks write at once (Spark coalesces to that
-    many partitions), each inserting in batches.  An existing table is
-    truncated rather than dropped, so its indexes and grants stay.
+    Rows are loaded into a table of their own first: at most ``max_connections``
+    tasks write at once, each inserting in batches.  One transaction then
+    swaps the contents, so readers never see a half-filled table and a failed load
+    leaves the old rows.  The table itself stays, with its indexes and grants.
     """
-    (
-        df.write.mode("overwrite")
-        .option("numPartitions", max_connections)
-        .option("batchsize", batch_size)
-        .option("truncate", "true")
-        .jdbc(url, table, properties=dict(properties or {}))
-    )
+    spark, props = df.sparkSession, dict(properties or {})
+    loaded = f"{table}_{uuid.uuid4().hex[:8]}"
+    to_database = lambda rows: rows.write.option("numPartitions", max_connections).option("batchsize", batch_size)
+    java_props = spark._jvm.java.util.Properties()
+    for key, value in props.items():
+        java_props.setProperty(key, value)
+    if "driver" in props:
+        spark._jvm.java.lang.Class.forName(props["driver"])
+    try:
+        to_database(df).jdbc(url, loaded, properties=props)
+        to_database(df.limit(0)).mode("append").jdbc(url, table, properties=props)  # creates a missing table
+        connection = spark._jvm.java.sql.DriverManager.getConnection(url, java_props)
+        try:
+            connection.setAutoCommit(False)
+            quote = connection.getMetaData().getIdentifierQuoteString().strip()
+            names = ", ".join(f"{quote}{c}{quote}" for c in df.columns)
+            swap = connection.createStatement()
+            swap.executeUpdate(f"DELETE FROM {table}")
+            swap.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {loaded}")
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+    finally:
+        _drop_own_table(spark, url, java_props, loaded)
+
+
+def _drop_own_table(spark: SparkSession, url: str, java_props, table: str) -> None:
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, java_props)
+    try:
+        if connection.getMetaData().getTables(None, None, table.upper(), None).next() or connection.getMetaData().getTables(None, None, table, None).next():
+            connection.createStatement().executeUpdate(f"DROP TABLE {table}")
+    finally:
+        connection.close()
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:

@@ -51,11 +51,6 @@ def resolve_day(df: DataFrame, day: str | None, column: str = "data_dt") -> str:
     return latest
 
 
-def days_present(df: DataFrame, column: str = "data_dt") -> list[str]:
-    """Sorted distinct day keys of ``df``: one per daily partition, a short list."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-
-
 def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
     """Raw client log lines from text archives laid out as ``<root>/data_dt=<day>/<files>``.
 

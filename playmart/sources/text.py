@@ -7,11 +7,11 @@ LINE_END = "\x1e\n"
 
 
 def write_delimited_text(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row of ``column``; replaces the folder.
+    """Write one text line per row of ``column`` to a new folder.
 
     Only the separator written here ends a line, so values may hold line breaks.
     """
-    lines.select(column).write.mode("overwrite").option("lineSep", LINE_END).text(path)
+    lines.select(column).write.option("lineSep", LINE_END).text(path)
 
 
 def read_staged_text(spark: SparkSession, path: str) -> DataFrame:

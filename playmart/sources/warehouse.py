@@ -1,8 +1,12 @@
-"""A path-based warehouse of Parquet tables partitioned by ``data_dt``.
+"""A path-based warehouse of Parquet tables whose builds stand side by side.
 
-Each table lives in ``<root>/<table>``.  Daily jobs replace one partition at a
-time, so a rerun of a day replaces it and never appends.  A small run ledger
-(``<root>/_ledger/<job>``) records finished steps so that a stopped job, when
+Every write of a table goes to a new folder ``<root>/<table>/build=<id>``, and the
+table's state says which folders count: one per day for tables partitioned by
+``data_dt``.  So a rerun of a day replaces it for later readers, while a job that
+already reads the earlier build ends with the rows it started from.  Nothing is
+deleted here; builds that no state names any more can be cleared while no job runs.
+
+A small run ledger (``<root>/_ledger/<job>``) records finished steps so that a stopped job, when
 restarted, redoes only the steps that did not finish; each entry names the version
 of the input it was built from, so a changed input is built again.
 
@@ -14,15 +18,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
+import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-WAREHOUSE_CONF = "spark.playmart.warehouse"
+from playmart.sources.state import SharedState
 
-_LEDGER_SCHEMA = "step string, data_dt string, version string, finished_at timestamp"
+WAREHOUSE_CONF = "spark.playmart.warehouse"
 
 
 class Warehouse:
@@ -50,127 +56,119 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def partition_path(self, table: str, day: str) -> str:
-        return f"{self.path(table)}/data_dt={day}"
+    # ---- builds ----------------------------------------------------------
+
+    def _builds(self, table: str) -> SharedState:
+        """Per day the folder that counts (null: no rows); under '' the folders of an unpartitioned table."""
+        return SharedState(self.spark, f"{self.path(table)}/_builds")
+
+    @staticmethod
+    def _new_build() -> str:
+        return f"build={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+    def replace_partition(self, table: str, day: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new folder, which then is partition ``day`` of ``table``."""
+        folder = f"{self._new_build()}/data_dt={day}"
+        write(f"{self.path(table)}/{folder}")
+        self._builds(table).update(lambda days: days.update({day: folder}))
+
+    def partition_folder(self, table: str, day: str) -> str | None:
+        """Path of the build that counts for ``day``; None when there is none."""
+        folder = self._builds(table).read().get(day)
+        return folder and f"{self.path(table)}/{folder}"
 
     # ---- writes ----------------------------------------------------------
 
     def overwrite_partition(self, df: DataFrame, table: str, day: str) -> None:
-        """Replace partition ``day`` of ``table`` with ``df`` (static overwrite).
-
-        Other partitions stay; an empty ``df`` leaves an empty partition.
-        """
-        df.drop("data_dt").write.mode("overwrite").parquet(self.partition_path(table, day))
+        """Replace partition ``day`` of ``table`` with ``df``; other partitions stay."""
+        self.replace_partition(table, day, df.drop("data_dt").write.parquet)
 
     def overwrite_partitions(self, df: DataFrame, table: str, days: list[str], extra_partition_cols: tuple = ()) -> None:
         """Replace the partitions ``days`` of ``table`` with ``df``, one day or many alike.
 
-        A partition of those days that gets no rows any more is emptied.  Rows are rebalanced on the partition columns first: each partition is
-        written by few tasks (few files), and adaptive execution splits a
-        partition that is too large across several tasks.
+        A day that ``df`` has no rows for is empty afterwards.  Rows are rebalanced on
+        the partition columns first: each partition is written by few tasks (few
+        files), and adaptive execution splits a partition that is too large
+        across several tasks.
         """
-        cols = ("data_dt", *extra_partition_cols)
-        before = self._partitions(table, cols, days)
-        (
-            df.hint("rebalance", *cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols)
-            .parquet(self.path(table))
-        )
-        nothing = df.drop(*cols).limit(0)
-        for values, file in self._partitions(table, cols, days).items() if before else ():
-            if before.get(values) == file:  # not replaced: the new rows hold nothing for it
-                folder = "/".join(f"{c}={v}" for c, v in zip(cols, values))
-                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
-
-    def _partitions(self, table: str, cols: tuple[str, ...], days: list[str]) -> dict[tuple, str]:
-        """Partitions of ``days`` that hold rows now, each with its first file."""
-        try:
-            stored = self.spark.read.schema(", ".join(f"{c} string" for c in cols)).parquet(self.path(table))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return {}
-            raise
-        files = stored.where(F.col("data_dt").isin(days)).groupBy(*cols).agg(F.min("_metadata.file_path"))
-        return {tuple(r)[:-1]: r[-1] for r in files.collect()}
-
-    def overwrite_table(self, df: DataFrame, table: str) -> None:
-        """Replace a whole unpartitioned table."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        cols, build = ("data_dt", *extra_partition_cols), self._new_build()
+        target = f"{self.path(table)}/{build}"
+        df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(target)
+        written = set(folder_names(self.spark, target))
+        folders = {d: f"{build}/data_dt={d}" if f"data_dt={d}" in written else None for d in days}
+        self._builds(table).update(lambda known: known.update(folders))
+
+    def overwrite_table(self, df: DataFrame, table: str) -> str:
+        """Replace a whole unpartitioned table; returns the name of the new build."""
+        build = self._new_build()
+        df.write.parquet(f"{self.path(table)}/{build}")
+        self._builds(table).update(lambda known: known.update({"": [build]}))
+        return build
 
     def append_table(self, df: DataFrame, table: str) -> None:
         """Append rows to an unpartitioned table; a rerun adds them again."""
-        df.write.mode("append").parquet(self.path(table))
+        build = self._new_build()
+        df.write.parquet(f"{self.path(table)}/{build}")
+        self._builds(table).update(lambda known: known.update({"": [*known.get("", []), build]}))
 
     # ---- reads -----------------------------------------------------------
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """Scan a table with a fixed schema; a missing table reads as empty."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return empty_frame(self.spark, schema)
-            raise
+    def read(self, table: str, schema: StructType, days: list[str] | None = None, build: str | None = None) -> DataFrame:
+        """Scan a table with a fixed schema; a missing table reads as empty.
+
+        ``days`` names the only partitions to look at, ``build`` the only build of an unpartitioned table.
+        """
+        known = self._builds(table).read()
+        parts = known if days is None else days
+        folders = [build] if build else [*known.get("", []), *(known[d] for d in sorted(parts) if d and known.get(d))]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        root = self.path(table)
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
+        return rows.select(*schema.names)
 
     def read_partition(self, table: str, schema: StructType, day: str) -> DataFrame:
-        """Rows of one partition; the filter prunes the other partitions."""
-        return self.read(table, schema).where(F.col("data_dt") == day)
+        """Rows of one partition; no other is looked at."""
+        return self.read(table, schema, [day]).where(F.col("data_dt") == day)
 
     # ---- run ledger ------------------------------------------------------
 
+    def _ledger(self, job: str) -> SharedState:
+        """Per step and day: the input version it last finished with, and when."""
+        return SharedState(self.spark, self.path(f"_ledger/{job}"))
+
     def finished(self, job: str) -> set[tuple[str, str]]:
-        """(step, day) pairs that ``job`` has completed; a handful of rows."""
-        ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA))
-        return {(r["step"], r["data_dt"]) for r in ledger.select("step", "data_dt").distinct().collect()}
+        """(step, day) pairs that ``job`` has completed."""
+        return {(step, day) for step, days in self._ledger(job).read().items() for day in days}
 
     def versions(self, job: str, step: str) -> dict[str, str]:
         """Per day the input version that ``step`` last finished with."""
-        ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA)).where(F.col("step") == step)
-        last = ledger.groupBy("data_dt").agg(F.max_by("version", "finished_at").alias("version"))
-        return {r["data_dt"]: r["version"] for r in last.collect()}
+        return {day: version for day, (version, _) in self._ledger(job).read().get(step, {}).items()}
 
-    def steps_of_open_run(self, job: str, day: str, last_step: str) -> set[str]:
-        """Steps of ``day`` that finished since ``last_step`` last did: none when the last run ended well."""
-        ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA)).where(F.col("data_dt") == day)
-        latest = {r["step"]: r["at"] for r in ledger.groupBy("step").agg(F.max("finished_at").alias("at")).collect()}
-        ended = latest.get(last_step)
-        return {step for step, at in latest.items() if ended is None or at > ended}
+    def steps_of_open_run(self, job: str, day: str, last_step: str) -> dict[str, str]:
+        """Steps of ``day`` that finished since ``last_step`` last did, with their versions: none when the last run ended well."""
+        latest = {step: days[day] for step, days in self._ledger(job).read().items() if day in days}
+        ended = latest.get(last_step, (None, 0))[1]
+        return {step: version for step, (version, at) in latest.items() if at > ended}
 
     def mark_finished(self, job: str, step: str, days: list[str], versions: dict[str, str] | None = None) -> None:
-        """Record that ``step`` finished for ``days`` (written after the data), and from which input version."""
-        if not days:
-            return
-        versions = versions or {}
-        (
-            self.spark.range(1)
-            .select(F.inline(F.array(*(
-                F.struct(F.lit(d).alias("data_dt"), F.lit(versions.get(d)).cast("string").alias("version")) for d in days
-            ))))
-            .select(F.lit(step).alias("step"), "data_dt", "version", F.current_timestamp().alias("finished_at"))
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.path(f"_ledger/{job}"))
-        )
+        """Record that ``step`` finished for ``days`` (called after the data is written), and from which input version."""
+        now = {d: ((versions or {}).get(d), time.time()) for d in days}
+        if now:
+            self._ledger(job).update(lambda steps: steps.setdefault(step, {}).update(now))
 
     def forget(self, job: str, step: str, days: list[str]) -> None:
         """Mark ``step`` of ``days`` as not finished, so the next run redoes it."""
-        ledger = self.read(f"_ledger/{job}", StructType.fromDDL(_LEDGER_SCHEMA))
-        kept = [
-            (r["step"], r["data_dt"], r["version"])
-            for r in ledger.where(~((F.col("step") == step) & F.col("data_dt").isin(days))).collect()
-        ]
-        rows = self.spark.range(1).select(F.inline(F.array(*[
-            F.struct(F.lit(s).alias("step"), F.lit(d).alias("data_dt"), F.lit(v).cast("string").alias("version"))
-            for s, d, v in kept
-        ]) if kept else F.array().cast("array<struct<step:string,data_dt:string,version:string>>")))
-        rows.select("step", "data_dt", "version", F.current_timestamp().alias("finished_at")).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.path(f"_ledger/{job}"))
+        self._ledger(job).update(lambda steps: [steps.get(step, {}).pop(d, None) for d in days])
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(folder)]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with ``schema`` and no rows, built without any Python-side data."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-
