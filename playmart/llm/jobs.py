@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import decontamination, near_duplicates, packing, quality_rules, secrets, sharding, token_blocks
+from playmart.llm.embedding_duplicates import near_duplicate_embeddings
 from playmart.llm.labelled import held_out
 from playmart.llm.quality_model import fit_quality
 from playmart.sources.storage import shared_folder
@@ -81,6 +82,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of near duplicates of every vector of ``embeddings``, within its label."""
+    return near_duplicate_embeddings(table(spark, folder, "embeddings"))
+
+
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and place of every document in 16 shards of nearly equal bytes."""
     placed = sharding.shard_by_bytes(table(spark, folder, "documents").select("doc_id", "text"), shards=16)
