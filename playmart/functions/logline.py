@@ -15,11 +15,6 @@ PLAY_TYPE = "KTV_SONG_PLAY_REQ"
 
 FIELD_COUNT = 6
 
-_PAYLOAD_SCHEMA = (
-    ", ".join(f"{c} string" for c in PLAY_FIELDS) + ", _corrupt_record string"
-)
-
-
 def split_log_line(line: Column) -> Column:
     """Fields of a log line: trailing ``&`` removed, then split on every ``&``.
 
@@ -29,19 +24,25 @@ def split_log_line(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"&+\z", ""), "&", -1)
 
 
-def parse_play_payload(payload: Column) -> Column:
-    """Parse a JSON payload into a struct of the ten play fields, as text.
+def parse_payload(payload: Column, fields: tuple[str, ...]) -> Column:
+    """Parse a JSON payload into a struct of ``fields``, as text.
 
     A JSON string gives its decoded value, a number its literal text, a missing
     key or JSON null gives null.  The struct's ``_corrupt_record`` is set (or the
     whole struct is null) when the payload is not a JSON object.
     """
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1  # no text after the object
-    return F.when(alone, F.from_json(payload, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    schema = ", ".join(f"{c} string" for c in (*fields, "_corrupt_record"))
+    return F.when(alone, F.from_json(payload, schema, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+
+
+def parse_play_payload(payload: Column) -> Column:
+    """The ten play fields of a JSON payload; see :func:`parse_payload`."""
+    return parse_payload(payload, PLAY_FIELDS)
 
 
 def is_json_object(parsed: Column) -> Column:
-    """True when a struct from :func:`parse_play_payload` came from a JSON object."""
+    """True when a struct from :func:`parse_payload` came from a JSON object."""
     return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 

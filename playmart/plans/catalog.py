@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import catalog as rules
+from playmart.operators.deliveries import catalog_changes, catalog_errors, typed_catalog
 from playmart.operators.songs import display_names, song_dimension, song_dimension_v1
 from playmart.plans.context import JobContext
 from playmart.schemas import SONGS
 
 SONGS_TABLE = "songs"
+TYPED_CATALOG_TABLE = "typed_catalog"
+CATALOG_ERRORS_TABLE = "catalog_errors"
 
 
 def album_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +78,32 @@ def rebuild_song_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.warehouse.read(SONGS_TABLE, SONGS)
 
 
+def _load_delivery(ctx: JobContext) -> None:
+    delivery = ctx.table("songs_text")
+    ctx.warehouse.overwrite_table(typed_catalog(delivery), TYPED_CATALOG_TABLE)
+    ctx.warehouse.overwrite_table(catalog_errors(delivery), CATALOG_ERRORS_TABLE)
+
+
+def load_catalog_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the catalog's text delivery into a typed table, with bad values in a quarantine; return the table."""
+    ctx = JobContext(spark, tables_dir)
+    _load_delivery(ctx)
+    return ctx.warehouse.read(TYPED_CATALOG_TABLE, typed_catalog(ctx.table("songs_text")).schema)
+
+
+def delivery_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the catalog's text delivery and return the quarantine: every value that gave no number, and why."""
+    ctx = JobContext(spark, tables_dir)
+    _load_delivery(ctx)
+    return ctx.warehouse.read(CATALOG_ERRORS_TABLE, catalog_errors(ctx.table("songs_text")).schema)
+
+
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs that the catalog's text delivery adds, removes or changes, with the columns that differ."""
+    ctx = JobContext(spark, tables_dir)
+    return catalog_changes(ctx.songs_raw, typed_catalog(ctx.table("songs_text")))
+
+
 def append_song_table_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the catalog cleaned under the older rules to the song table.
 

@@ -155,3 +155,26 @@ SELECT nbr, CASE WHEN name IS NULL OR name = '' THEN other_name ELSE name END AS
        {product_types_v1_sql('prdct_type')} AS prdct_type
 FROM songs_raw
 """
+
+
+NUMBER_COLUMNS = (
+    "source", "dur", "sing_type", "bpm_val", "star_level", "video_qlty", "video_mk", "video_ftur", "lyric_ftur",
+    "img_qlty", "subtitles_type", "audio_fmt", "ori_sound_qlty", "ori_trk", "ori_trk_vol", "acc_ver", "acc_qlty",
+    "acc_trk_vol", "acc_trk", "width", "height", "video_rsvl", "song_ver", "state",
+)
+
+
+def whole_number_sql(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST(TRY_CAST({x} AS HUGEINT) AS INTEGER) END"
+
+
+_TYPED = ", ".join(f"{whole_number_sql(c)} AS {c}" for c in NUMBER_COLUMNS)
+
+TYPED_DELIVERY = f"SELECT * REPLACE ({_TYPED}) FROM songs_text"
+
+DELIVERY_ERRORS = " UNION ALL ".join(
+    f"SELECT nbr, '{c}' AS column_name, {c} AS value, "
+    f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN 'out_of_range' ELSE 'not_a_number' END AS reason "
+    f"FROM songs_text WHERE {c} IS NOT NULL AND ({whole_number_sql(c)}) IS NULL"
+    for c in NUMBER_COLUMNS
+)

@@ -16,6 +16,7 @@ from playmart.functions.logline import PLAY_TYPE
 from playmart.operators import logs
 from playmart.plans.context import JobContext
 from playmart.schemas import LOG_RECORDS, PLAYS
+from playmart.sources.tables import log_archives, read_log_archives
 from playmart.sources.text import read_staged_text, write_delimited_text
 
 PLAYS_TABLE = "plays"
@@ -76,10 +77,14 @@ def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_days(ctx: JobContext, days: list[str]) -> None:
     """Ingest ``days`` of the raw log in one pass: plays, quarantine and archive, each day replaced."""
-    if not days:
-        return
+    if days:
+        _store_lines(ctx, ctx.client_log.where(F.col("data_dt").isin(days)), days, ctx.log_version(days))
+
+
+def _store_lines(ctx: JobContext, lines: DataFrame, days: list[str], versions: dict[str, str]) -> None:
+    """Classify the lines of ``days`` once and replace those days' plays, quarantine and archive."""
     wh = ctx.warehouse
-    classified = logs.classify_lines(ctx.client_log.where(F.col("data_dt").isin(days))).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = logs.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.overwrite_partitions(logs.plays(classified), PLAYS_TABLE, days)
         wh.overwrite_partitions(logs.rejects(classified), REJECTS_TABLE, days)
@@ -87,7 +92,7 @@ def ingest_days(ctx: JobContext, days: list[str]) -> None:
         wh.overwrite_partitions(records, ARCHIVE_TABLE, days, ("type_key",))
     finally:
         classified.unpersist()
-    wh.mark_finished(INGEST_JOB, "ingest", days, ctx.log_version(days))
+    wh.mark_finished(INGEST_JOB, "ingest", days, versions)
 
 
 def type_key(log_type: Column) -> Column:
@@ -167,6 +172,26 @@ def ingest_all_days(spark: SparkSession, tables_dir: str, rebuild: bool = False)
     return stored_plays(ctx, days)
 
 
+#: Bytes of compressed archives that one pass reads.
+ARCHIVE_BYTES_PER_PASS = 20_000_000_000
+
+
+def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the daily archives in ``folder``, the form in which the log arrives; return all stored plays.
+
+    Each archive replaces its day.  Those that an earlier run ingested and that
+    haven't changed since are left alone.
+    """
+    ctx = JobContext(spark, folder)
+    archives = log_archives(spark, folder)
+    stored = ctx.warehouse.versions(INGEST_JOB, "ingest")
+    todo = sorted(d for d, (_, version, _) in archives.items() if stored.get(d) != version)
+    for days in passes({d: a[0] for d, a in archives.items()}, todo, ARCHIVE_BYTES_PER_PASS):
+        lines = read_log_archives(spark, [archives[d][2] for d in days])
+        _store_lines(ctx, lines, days, {d: archives[d][1] for d in days})
+    return stored_plays(ctx, sorted(archives))
+
+
 def archive_records(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Ingest a day and return its archived records (one folder per type)."""
     ctx = JobContext(spark, tables_dir)

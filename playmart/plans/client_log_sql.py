@@ -191,3 +191,45 @@ SELECT songid, period, CAST(sing AS BIGINT) AS sing, CAST(top_sing AS BIGINT) AS
        {heat_sql('sing', 'days', 'top_sing')} AS rsi
 FROM win
 """
+
+
+# Plays whose line counts once, on its first day, with their time and booth.
+_SINGLE_PLAYS = f"""{LINES_CTE},
+single AS (
+  SELECT min(data_dt) AS data_dt, value, any_value(valid_json) AS payload,
+         TRY_CAST(regexp_extract(string_split(value, '&')[1], '([0-9]{{13}})$', 1) AS BIGINT) AS ms
+  FROM typed WHERE log_type = '{PLAY_TYPE}' AND coalesce(is_object, false) GROUP BY value
+)"""
+
+ROYALTIES = f"""WITH {_SINGLE_PLAYS},
+sung AS (SELECT data_dt[1:6] AS month, json_extract_string(payload, '$.songid') AS songid FROM single),
+holders AS (SELECT nbr, min(auth_co) AS auth_co FROM songs_raw GROUP BY nbr)
+SELECT month, auth_co, count(*) AS n_plays, count(DISTINCT songid) AS n_songs,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM sung LEFT JOIN holders ON songid = nbr GROUP BY month, auth_co
+"""
+
+ACCOUNTS_AT_TWO_BOOTHS = f"""WITH {_SINGLE_PLAYS},
+p AS (
+  SELECT row_number() OVER () AS id, json_extract_string(payload, '$.uid') AS uid, json_extract_string(payload, '$.mid') AS mid, ms
+  FROM single
+),
+q AS (SELECT * FROM p WHERE uid IS NOT NULL AND mid IS NOT NULL AND ms IS NOT NULL),
+clashing AS (SELECT DISTINCT a.id FROM q a JOIN q b ON a.uid = b.uid AND a.mid <> b.mid AND abs(a.ms - b.ms) <= 300000)
+SELECT uid, count(*) AS n_plays, count(c.id) AS n_clashing, count(DISTINCT mid) AS n_booths,
+       min(CASE WHEN c.id IS NOT NULL THEN ms END) AS first_ms
+FROM q LEFT JOIN clashing c ON q.id = c.id GROUP BY uid HAVING count(c.id) > 0
+"""
+
+AUDIENCE_OF_ADS = f"""WITH {_SINGLE_PLAYS},
+p AS (SELECT json_extract_string(payload, '$.uid') AS uid, json_extract_string(payload, '$.mid') AS mid, ms FROM single WHERE ms IS NOT NULL),
+ads AS (
+  SELECT value, any_value(json_extract_string(valid_json, '$.ad_id')) AS ad_id, any_value(json_extract_string(valid_json, '$.mid')) AS mid,
+         TRY_CAST(regexp_extract(string_split(value, '&')[1], '([0-9]{{13}})$', 1) AS BIGINT) AS ms
+  FROM typed WHERE log_type = 'KTV_AD_SHOW_REQ' AND coalesce(is_object, false) GROUP BY value
+),
+shows AS (SELECT * FROM ads WHERE ad_id IS NOT NULL AND mid IS NOT NULL AND ms IS NOT NULL)
+SELECT ad_id, count(DISTINCT value) AS n_shows, count(DISTINCT s.mid) AS n_booths,
+       count(DISTINCT CASE WHEN p.ms IS NOT NULL THEN value END) AS n_seen, count(DISTINCT uid) AS n_users
+FROM shows s LEFT JOIN p ON s.mid = p.mid AND abs(s.ms - p.ms) <= 1800000 GROUP BY ad_id
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 INPUT_TABLES = (
     "client_log", "songs_raw", "users_wechat", "users_alipay", "users_qq",
-    "users_app", "logins",
+    "users_app", "logins", "songs_text",
 )
 
 
@@ -51,13 +51,22 @@ def resolve_day(df: DataFrame, day: str | None, column: str = "data_dt") -> str:
     return latest
 
 
-def read_log_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Raw client log lines from text archives laid out as ``<root>/data_dt=<day>/<files>``.
+def log_archives(spark: SparkSession, folder: str) -> dict[str, tuple[int, str, str]]:
+    """Size, version and path of each daily archive in ``folder``; its name holds the day as ``yyyyMMdd``.
+
+    Only names, sizes and times are read.
+    """
+    day = F.regexp_extract(F.element_at(F.split("path", "/"), -1), "[0-9]{8}", 0)
+    files = spark.read.format("binaryFile").load(folder).select("path", "length", F.hash("path", "length", "modificationTime").alias("v"), day.alias("day"))
+    return {r["day"]: (r["length"], str(r["v"]), r["path"]) for r in files.where("day <> ''").collect()}
+
+
+def read_log_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``data_dt, value``: the lines of daily text archives, with the day from each archive's name.
 
     Compressed files (``.gz``, ``.bz2``, ...) are decompressed by Spark's text
     source; a gzip file is read by one task, so the lines are spread before
-    parsing (:func:`spread_small_input`).  The day comes from the folder name
-    and stays a ``yyyyMMdd`` string.
+    parsing (:func:`spread_small_input`).
     """
-    lines = spark.read.schema("value string, data_dt string").text(root)
-    return spread_small_input(lines.select("data_dt", "value"))
+    day = F.regexp_extract("_metadata.file_name", "[0-9]{8}", 0)
+    return spread_small_input(spark.read.text(paths).select(day.alias("data_dt"), "value"))

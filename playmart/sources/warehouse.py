@@ -77,6 +77,10 @@ class Warehouse:
         folder = self._builds(table).read().get(day)
         return folder and f"{self.path(table)}/{folder}"
 
+    def table_folders(self, table: str) -> list[str]:
+        """Paths of the builds that make up an unpartitioned table."""
+        return [f"{self.path(table)}/{folder}" for folder in self._builds(table).read().get("", [])]
+
     # ---- writes ----------------------------------------------------------
 
     def overwrite_partition(self, df: DataFrame, table: str, day: str) -> None:

@@ -68,7 +68,7 @@ def duck_rows(sql: str, tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("client_log", "songs_raw", "users_wechat", "users_alipay", "users_qq", "users_app", "logins"):
+    for t in ("client_log", "songs_raw", "users_wechat", "users_alipay", "users_qq", "users_app", "logins", "songs_text"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     res = con.sql(sql)
     return res.columns, collections.Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
