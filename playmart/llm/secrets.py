@@ -45,9 +45,31 @@ ALLOWED = (
 #: A piece between separators that names itself a placeholder; the rest of its run may still be a secret.
 PLACEHOLDER = r"(?<![0-9A-Za-z+])[0-9A-Za-z+]*(?i:example|sample|dummy|placeholder|xxxx|1234567)[0-9A-Za-z+]*"
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
+#: Items of a growing list that are copied when one is added.
+CHUNK = 128
 MASK = "[SECRET]"
 
 
+def grown(kind: str) -> Column:
+    """An empty list of type ``kind`` to which a fold adds items: full chunks and one that still grows.
+
+    Adding to a plain array copies all of it, which takes quadratic time in texts with very many spans.
+    """
+    return F.struct(F.array().cast(f"array<{kind}>").alias("full"), F.array().cast(kind).alias("open"))
+
+
+def added(items: Column, new: Column) -> Column:
+    done = F.size(items["open"]) >= CHUNK
+    return F.struct(
+        F.when(done, F.concat(items["full"], F.array(items["open"]))).otherwise(items["full"]).alias("full"),
+        F.when(done, new).otherwise(F.concat(items["open"], new)).alias("open"),
+    )
+
+
+def all_of(items: Column) -> Column:
+    return F.flatten(F.concat(items["full"], F.array(items["open"])))
+
+
 def spans(text: Column, pattern: str, group: int, least: int, rank: int, kind: str) -> Column:
     """Spans of the leftmost non-overlapping matches whose ``group`` has ``least`` characters or more."""
     rows = F.arrays_zip(
@@ -62,10 +84,10 @@ def spans(text: Column, pattern: str, group: int, least: int, rank: int, kind: s
         end = start + length(row["whole"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
         kept = F.when(length(row["part"]) >= least, F.array(span)).otherwise(F.array().cast(SPAN))
-        return F.struct(end.alias("at"), F.concat(state["found"], kept).alias("found"))
+        return F.struct(end.alias("at"), added(state["found"], kept).alias("found"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.aggregate(rows, first, step, lambda state: state["found"])
+    first = F.struct(F.lit(0).alias("at"), grown(SPAN).alias("found"))
+    return F.aggregate(rows, first, step, lambda state: all_of(state["found"]))
 
 
 def when_found(text: Column, pattern: str, found: Column) -> Column:
@@ -93,16 +115,30 @@ def highest_entropy(run: Column, width: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(run)), start, step, lambda state: state["best"])
 
 
-def parts_outside(span: Column, taken: Column) -> Column:
-    """What the spans ``taken``, sorted by start, leave of a span."""
-    part = lambda start, end: F.struct(start.alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"), end.alias("end"))
+def parts_outside(runs: Column, taken: Column) -> Column:
+    """What the spans ``taken`` leave of the disjoint spans ``runs``; both are walked through once, together."""
+    event = lambda is_run: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(is_run).alias("run"), s["rank"].alias("rank"), s["kind"].alias("kind"))
+    events = F.array_sort(F.concat(F.transform(runs, event(True)), F.transform(taken, event(False))))
 
-    def step(state: Column, cut: Column) -> Column:
-        before = F.array(part(state["at"], F.least(cut["start"], span["end"])))
-        return F.struct(F.greatest(state["at"], cut["end"]).alias("at"), F.concat(state["parts"], before).alias("parts"))
+    def rest(state: Column, end: Column) -> Column:
+        """The open run's part up to ``end``, if there is one."""
+        part = F.struct(state["at"].alias("start"), state["rank"].alias("rank"), state["kind"].alias("kind"), end.alias("end"))
+        return added(state["parts"], F.when(state["at"] < end, F.array(part)).otherwise(F.array().cast(SPAN)))
 
-    first = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
-    return F.aggregate(taken, first, step, lambda state: F.concat(state["parts"], F.array(part(state["at"], span["end"]))))
+    def step(state: Column, e: Column) -> Column:
+        taken_to = F.when(e["run"], state["taken_to"]).otherwise(F.greatest(state["taken_to"], e["end"]))
+        return F.struct(
+            F.greatest(F.when(e["run"], e["start"]).otherwise(state["at"]), taken_to).alias("at"),
+            F.when(e["run"], e["end"]).otherwise(state["end"]).alias("end"),
+            taken_to.alias("taken_to"),
+            F.when(e["run"], e["rank"]).otherwise(state["rank"]).alias("rank"),
+            F.when(e["run"], e["kind"]).otherwise(state["kind"]).alias("kind"),
+            rest(state, F.when(e["run"], state["end"]).otherwise(F.least(e["start"], state["end"]))).alias("parts"),
+        )
+
+    zero = lambda name: F.lit(0).alias(name)
+    first = F.struct(zero("at"), zero("end"), zero("taken_to"), zero("rank"), F.lit("").alias("kind"), grown(SPAN).alias("parts"))
+    return F.aggregate(events, first, step, lambda state: all_of(rest(state, state["end"])))
 
 
 def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: tuple[str, ...], taken: Column) -> Column:
@@ -118,8 +154,7 @@ def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: tuple[st
         return ~fine & (highest_entropy(run, kind.window) >= kind.least_bits)
 
     harmless = when_found(text, PLACEHOLDER, spans(text, f"({PLACEHOLDER})", 1, 1, rank, "entropy"))
-    cuts = F.array_sort(F.concat(taken, harmless))
-    parts = F.flatten(F.transform(spans(text, run_pattern, 1, kind.window, rank, "entropy"), lambda run: parts_outside(run, cuts)))
+    parts = parts_outside(spans(text, run_pattern, 1, kind.window, rank, "entropy"), F.concat(taken, harmless))
     long = F.filter(parts, lambda part: part["end"] - part["start"] >= kind.window)
     return when_found(text, run_pattern, F.filter(long, random))
 
@@ -145,15 +180,13 @@ def mask_secrets(found: DataFrame) -> DataFrame:
     """Rows of ``find_secrets`` with every span of their text replaced; the rest of the text stays as it is."""
 
     def step(state: Column, span: Column) -> Column:
-        inside = span["start"] < state["at"]
         before = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.when(inside, state["done"]).otherwise(F.concat(state["done"], before, F.lit(MASK))).alias("done"),
-            F.greatest(state["at"], span["end"]).alias("at"),
-        )
+        new = F.when(span["start"] < state["at"], F.array().cast("array<string>")).otherwise(F.array(before, F.lit(MASK)))
+        return F.struct(added(state["pieces"], new).alias("pieces"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    whole = F.aggregate("secrets", start, step, lambda s: F.concat(s["done"], F.substring("text", s["at"] + 1, F.char_length("text"))))
+    start = F.struct(grown("array<string>").alias("pieces"), F.lit(0).alias("at"))
+    after = lambda s: F.substring("text", s["at"] + 1, F.char_length("text"))
+    whole = F.aggregate("secrets", start, step, lambda s: F.array_join(F.concat(all_of(s["pieces"]), F.array(after(s))), ""))
     return found.withColumn("text", F.when(F.size("secrets") > 0, whole).otherwise(F.col("text"))).drop("secrets")
 
 

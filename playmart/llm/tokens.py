@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +17,64 @@ from pyspark.sql import functions as F
 LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 #: How byte-level vocabularies spell a blank.
 BLANK = "\u0120"
+#: Where byte-level vocabularies cut a text before merging.
+UNITS = regex.compile(r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Characters beyond Latin ones are left to the tokenizer, whose Unicode tables may differ from ours.
+LATIN = re.compile(r"[\x00-\u024F]*\Z")
 #: Most text pieces whose ids one Python worker remembers; it changes speed only.
 REMEMBERED_PIECES = 1_000_000
 
 
+def byte_letters() -> list[str]:
+    """How byte-level vocabularies spell each byte: visible Latin-1 characters as themselves, others from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
+
+
+class KnownPieces(dict):
+    """Ids of text pieces as bytes; an unknown piece is encoded when it is looked up.
+
+    When half of ``REMEMBERED_PIECES`` are held, a new generation starts, and pieces of the
+    one before are taken over as they occur again: frequent ones stay known.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._letters = dict(enumerate(byte_letters()))
+        self._before: dict[str, bytes] = {}
+
+    def next_generation(self) -> None:
+        self._before = dict(self)
+        self.clear()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._before.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
+        self[piece] = ids
+        return ids
+
+    def _encode(self, piece: str) -> bytes:
+        if piece.isascii():
+            if piece[:1] == " " and piece[1:].isalpha():  # one word, as most pieces are
+                return array("I", [token.id for token in self._merge(BLANK + piece[1:])]).tobytes()
+        elif not LATIN.match(piece):
+            return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        units = UNITS.findall(piece)
+        if len(units) != 1:
+            return b"".join([self[unit] for unit in units])
+        spelled = piece.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._merge(spelled)]).tobytes()
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering pieces.
 
     Byte-level BPE never merges across the blank that starts a word, so a text
     is cut before each blank followed by a visible character and each distinct
-    piece is encoded once.
+    piece is encoded once.  A text that spells a special token is encoded as a whole.
     """
 
     def __init__(self, definition: str):
@@ -33,8 +82,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their spelling in a text is plain text
-        self._known: dict[str, bytes] = {}
+        self._special = re.compile("|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self._known = KnownPieces(self._tokenizer)
 
     @property
     def vocabulary_size(self) -> int:
@@ -56,20 +105,15 @@ class TextEncoder:
         return joined
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        cut = [self._pieces(text or "") for text in texts]
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        new = list(set().union(*cut) - self._known.keys())
-        merge, others = self._tokenizer.model.tokenize, []
-        for piece in new:
-            if piece[:1] == " " and piece.isascii() and piece[1:].isalpha():  # one word: straight to the merges
-                self._known[piece] = array("I", [token.id for token in merge(BLANK + piece[1:])]).tobytes()
+        if len(self._known) > REMEMBERED_PIECES // 2:
+            self._known.next_generation()
+        ids_of, out = self._known.__getitem__, []
+        for text in texts:
+            if text and self._special.search(text):
+                out.append(array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
             else:
-                others.append(piece)
-        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(others, encoded))
-        ids_of = self._known.__getitem__
-        return [b"".join(map(ids_of, pieces)) for pieces in cut]
+                out.append(b"".join(map(ids_of, self._pieces(text))) if text else b"")
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from playmart.llm import tokens
 from playmart.llm.packing import pack_by_binary_length, write_length_buckets
 from playmart.sources.storage import shared_folder
 from playmart.llm.token_blocks import pack_bits, read_id_range, read_token_documents, unpack_bits, write_token_blocks
+from tests.llm.conftest import ODD_TEXTS, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -18,10 +20,18 @@ def encoded(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
 
 
+def test_ids_stay_right_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 20)
+    texts = [*ODD_TEXTS, "a <|endoftext|>  b", "don't I'LL we've  x\n\n y", "½ x² ２ ʰ 日本語 12,345.67 %%% $$", *(prose(k, 40) for k in range(30))]
+    ready = tokens.TextEncoder(tokens.tokenizer_definition(PATH))
+    for _ in range(2):
+        for text in texts:
+            assert ready.encode([text])[0] + bytes(4) == encoded(text)
+
+
 @pytest.fixture(scope="module")
 def expected(odd_docs):
     return Counter((r.doc_id, encoded(r.text)) for r in odd_docs.select("doc_id", "text").collect())
