@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.groups import whole_groups
 from playmart.operators.components import connected_components
 from playmart.sources.storage import stored
 
@@ -161,19 +162,17 @@ def near_fingerprints(distinct: DataFrame, max_bits: int, blocks: int) -> DataFr
     dealt = distinct.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches)
-        f = rows["fingerprint"].to_numpy().view(np.uint64)
-        choice, agreed = rows["choice"].to_numpy(), rows["agreed"].to_numpy()
-        order = np.lexsort((f, agreed, choice))
-        f, choice, agreed = f[order], choice[order], agreed[order]
-        groups = np.cumsum(np.r_[0, (np.diff(choice) != 0) | (np.diff(agreed) != 0)])
-        a, b = group_links(f, groups, max_bits)
-        yield pa.record_batch([pa.array(f[a].view(np.int64)), pa.array(f[b].view(np.int64))], names=["a", "b"])
-
-    return dealt.repartition("choice", "agreed").mapInArrow(links, "a long, b long")
+        for rows in whole_groups(batches, ["choice", "agreed"], 1 << 18):
+            f = rows["fingerprint"].to_numpy().view(np.uint64)
+            choice, agreed = rows["choice"].to_numpy(), rows["agreed"].to_numpy()
+            order = np.lexsort((f, agreed, choice))
+            f, choice, agreed = f[order], choice[order], agreed[order]
+            groups = np.cumsum(np.r_[0, (np.diff(choice) != 0) | (np.diff(agreed) != 0)])
+            a, b = group_links(f, groups, max_bits)
+            yield pa.record_batch([pa.array(f[a].view(np.int64)), pa.array(f[b].view(np.int64))], names=["a", "b"])
+
+    keys = ["choice", "agreed"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
 
 
 def near_duplicate_components(

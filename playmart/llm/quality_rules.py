@@ -130,6 +130,22 @@ def peer(level: int) -> Column:
     ))
 
 
+#: Groups with more than one in so many texts are sent to all tasks: there are never more of them than this.
+MOST_LARGE_GROUPS = 1000
+
+
+def with_fits(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``texts`` with the ``fit`` of their group ``p2``; ``groups`` has one row for each.
+
+    Texts of large groups stay where they are, as those groups' fits are few; only
+    texts of small groups are dealt out by group, so no task gets most of them.
+    """
+    total = groups.agg(F.coalesce(F.sum("texts"), F.lit(0))).first()[0]
+    large = F.col("texts") * MOST_LARGE_GROUPS > total
+    few, many = groups.where(large).drop("texts"), groups.where(~large).drop("texts")
+    return texts.join(F.broadcast(few), "p2").unionByName(texts.join(F.broadcast(few.select("p2")), "p2", "left_anti").join(many, "p2"))
+
+
 def apply_quality_rules(docs: DataFrame, max_distance: float = 8.0, least_peers: int = 200) -> DataFrame:
     """Verdict for every row of ``docs`` (``doc_id, text, lang, source``).
 
@@ -150,13 +166,16 @@ def apply_quality_rules(docs: DataFrame, max_distance: float = 8.0, least_peers:
     fits = minimum_determinant_fits(rows)
     sizes = rows.groupBy("peer").count()
     enough = fits.join(sizes, "peer").select("peer", "center", "inverse", "count")
-    judged = table.select("*", peer(2).alias("p2"), peer(1).alias("p1"), peer(0).alias("p0"))
+    # which fit counts is settled per language and source, before any text is joined
+    groups = table.groupBy("lang", "source").agg(F.count("*").alias("texts"))
+    groups = groups.select("texts", peer(2).alias("p2"), peer(1).alias("p1"), peer(0).alias("p0"))
     own = lambda name, least: enough.where(F.col("count") >= least).select(
         F.col("peer").alias(name), F.struct("center", "inverse").alias(f"{name}_fit")
     )
     for name, least in (("p2", least_peers), ("p1", least_peers), ("p0", 1)):
-        judged = judged.join(own(name, least), name, "left")
-    judged = judged.select("*", F.coalesce("p2_fit", "p1_fit", "p0_fit").alias("fit")).select("*", "fit.*")
+        groups = groups.join(own(name, least), name, "left")
+    groups = stored(groups.select("p2", "texts", F.coalesce("p2_fit", "p1_fit", "p0_fit").alias("fit")))
+    judged = with_fits(table.withColumn("p2", peer(2)), groups).select("*", "fit.*")
     return judged.withColumn("distance", F.sqrt(squared_distance())).select(
         "doc_id", "text_hash", "counts", "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)).alias("kept"),
