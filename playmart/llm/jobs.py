@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from playmart.llm import decontamination, near_duplicates, packing, quality_rules, secrets, sharding, token_blocks
 from playmart.llm.embedding_duplicates import near_duplicate_embeddings
 from playmart.llm.labelled import held_out
+from playmart.llm.main_text import fit_main_text
+from playmart.llm.page_layouts import labelled_pages
 from playmart.llm.quality_model import fit_quality
 from playmart.sources.storage import shared_folder
 from playmart.llm.toxicity import fit_toxicity
@@ -26,6 +28,13 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page of ``pages``, by a model fitted on common layouts."""
+    model = fit_main_text(labelled_pages())
+    text = table(spark, folder, "pages").select("page_id", "url", model.extract(F.col("html")).alias("text"))
+    return text.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as bit-packed token blocks and describe each as the files give it back."""
     target = shared_folder(spark)

@@ -36,6 +36,7 @@ ENDS = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+UNFINISHED = re.compile("<[A-Za-z/!?]")
 LETTERS = re.compile(r"[a-z]+")
 CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -63,6 +64,8 @@ class PageTree(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self._open: list[tuple[str, int, bool | None]] = [("", 0, None)]  # tag, node of the block around, label
+        self._depths = Counter()  # how many of each tag are open
+        self._unseen = 0
         self._parts: list[str] = []
         self._linked = 0
         self.nodes.append(Node(-1, "page", []))
@@ -72,16 +75,22 @@ class PageTree(HTMLParser):
         if text:
             words, stops = text.count(" ") + 1, sum(map(text.count, ".,;:!?"))
             linked = min(3, self._linked * 4 // len(text))
-            features = [f"run=length {min(words.bit_length(), 7)}, linked {linked}, stops {stops > 0}"]
+            # each speaks for itself, so that a rare combination is judged as well
+            features = [f"run=length {min(words.bit_length(), 7)}", f"run=linked {linked}", f"run=stops {min(stops, 2)}"]
             self.nodes.append(Node(self._open[-1][1], "text", features, text, self._open[-1][2]))
         self._parts, self._linked = [], 0
 
     def _close(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self._open[depth:]):
+        closed = [tag for tag, _, _ in self._open[depth:]]
+        if not BLOCKS.isdisjoint(closed):
             self._end_run()
+        self._depths.subtract(closed)
+        self._unseen -= sum(tag in UNSEEN for tag in closed)
         del self._open[depth:]
 
     def _find(self, tags: set[str], limits: set[str] = frozenset()) -> int | None:
+        if not any(self._depths[tag] for tag in tags):
+            return None
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] in tags:
                 return depth
@@ -114,6 +123,8 @@ class PageTree(HTMLParser):
             self.nodes.append(Node(block, tag, [f"name={w}" for w in words], None, label))
             block = len(self.nodes) - 1
         self._open.append((tag, block, label))
+        self._depths[tag] += 1
+        self._unseen += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         if depth := self._find({tag}, frozenset() if tag in BLOCKS else BLOCKS):
@@ -122,17 +133,18 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open[-1][0] == "head" and data.strip():
             self._end_head()
-        tags = [tag for tag, _, _ in self._open]
-        if UNSEEN.isdisjoint(tags):
+        if not self._unseen:
             self._parts.append(data)
-            if "a" in tags:
+            if self._depths["a"]:
                 self._linked += len(data)
 
 
 def page_tree(html: str | None) -> list[Node]:
     """Nodes of a page; whatever it holds, parsing ends with a tree."""
     tree = PageTree()
-    tree.feed(html or "")
+    complete, end, rest = (html or "").rpartition(">")
+    tree.feed(complete + end)
+    tree.feed(UNFINISHED.split(rest, maxsplit=1)[0])  # a tag that the page's end cuts off shows nothing
     tree.close()
     tree._close(1)
     tree._end_run()
@@ -162,7 +174,7 @@ class MainTextModel:
             rest = belief[nodes[i].parent] - sent[i]
             belief[i] += np.logaddexp(edges[i][0] + rest[0], edges[i][1] + rest[1])
             belief[i] -= belief[i].max()
-        return 1 / (1 + np.exp(belief[:, 0] - belief[:, 1]))
+        return 1 / (1 + np.exp(np.minimum(belief[:, 0] - belief[:, 1], 700)))
 
     def text(self, html: str | None) -> str:
         """Content runs in page order, one per line; empty if there are none."""

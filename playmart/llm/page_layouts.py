@@ -1,23 +1,23 @@
-"""Main text of the ``pages`` table, with labelled pages made here to fit the model.
+"""Labelled pages to fit the main-text model on, made up from common layouts.
 
-The tables hold no page labels, so the pages below are made up from common
-layouts: where regions stand, what they are called and what they hold.
+They say where regions stand, what they are called and what they hold.  Half of
+the articles stand in elements whose names tell nothing, as on many real pages.
 """
 
 from __future__ import annotations
 
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from playmart.llm.main_text import fit_main_text
-
 #: Opening tags of what holds an article.
 CONTENT = (
     "<article>", "<main>", '<div class="content">', '<div id="main-content">', '<section class="post-body">',
     '<div class="entry-content">', '<div class="article-text story">', '<article class="post">', "<div>", '<td class="text">',
 )
+#: Elements around an article that don't tell what they hold, outermost first.
+PLAIN = (
+    ("<div>",), ('<div class="row">', '<div class="col-8">'), ("<section>",), ("<table>", "<tr>", "<td>"), ("<div>", "<div>"),
+    ('<div class="container wrapper">', "<section>"), ('<div class="grid">', '<div class="column">'), (), ("<div>", "<section>", "<div>"),
+)
 #: Other regions by what they hold: links, short texts or whole sentences.
 LINKS = (
     "<nav>", '<ul class="menu">', '<div class="navbar navigation">', '<div id="sidebar">', '<aside class="related links">',
@@ -51,12 +51,22 @@ def region(tag: str, inside: str, label: str) -> str:
     return f'{tag[:-1]} data-content="{label}">{inside}{closing(tag)}'
 
 
-def labelled_pages(count: int = 130) -> list[str]:
+def around(tags: tuple[str, ...], inside: str, label: str) -> str:
+    """``inside`` within all of ``tags``, or as loose labelled text where there are none."""
+    for tag in reversed(tags or ('<span>',)):
+        inside = region(tag, inside, label)
+    return inside
+
+
+def labelled_pages(count: int = 260) -> list[str]:
     """Pages that go through all regions above in turn."""
     pages = []
     for i in range(count):
         links = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in WORDS[i % 9 : i % 9 + 6])
         menu = region(LINKS[i % len(LINKS)], f"<ul>{links}</ul>", "no")
+        if i % 5 == 0:  # a menu in elements without a name
+            loose = " ".join(f'<a href="/{w}">{w.capitalize()}</a>' for w in WORDS[i % 9 : i % 9 + 2 + i % 4])
+            menu = around(PLAIN[i // 5 % len(PLAIN)], loose, "no")
         name = WORDS[i % 11].capitalize()
         line = sentences(i, 1 + i % 9).rstrip("." * (i % 2))
         short = region(SHORT[i % len(SHORT)], (f"<h1>{name}</h1>{line}", f"<label>{name}</label>", line)[i % 3], "no")
@@ -66,16 +76,9 @@ def labelled_pages(count: int = 130) -> list[str]:
         paragraphs = "".join(f"<p>{sentences(i + k, n).rstrip('.' * ((i + k) % 3 == 0))}</p>" for k, n in enumerate(lengths))
         more = ("", "<h2>Over night</h2><h3>Water</h3><h4>Higher ground</h4>", "<blockquote>Higher ground.</blockquote>", "<ul><li>Water</li><li>Ground</li></ul>", "<pre>to higher ground</pre>")[i % 5]
         inside = f"<h1>{sentences(i, 1 + i % 12).rstrip('.' * (i % 2))}</h1>{paragraphs}{more}"
-        text = region(CONTENT[i % len(CONTENT)], inside + (long if i % 4 == 0 else ""), "yes")
+        inside += long if i % 4 == 0 else ""
+        text = region(CONTENT[i // 2 % len(CONTENT)], inside, "yes") if i % 2 else around(PLAIN[i // 2 % len(PLAIN)], inside, "yes")
         rest = "" if i % 4 == 0 else long
         foot = region("<footer>", f"&copy; {sentences(i, 4 + i % 12)}", "no")
         pages.append(f"<html><body>{menu}{short}{text}{rest}{foot}</body></html>")
     return pages
-
-
-def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Main text of every page: ``page_id, url, text, n_chars``."""
-    model = fit_main_text(labelled_pages())
-    pages = spark.read.parquet(f"{tables}/pages.parquet")
-    text = pages.select("page_id", "url", model.extract(F.col("html")).alias("text"))
-    return text.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -2,12 +2,15 @@
 
 import math
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm.decontamination import common_subsequence, find_leaks, plain_words, without_leaks
 from playmart.llm.main_text import fit_main_text, page_tree
+from playmart.llm.page_layouts import labelled_pages
 from playmart.llm.secrets import SHAPES, find_secrets, highest_entropy, mask_secrets
 from playmart.llm.sharding import shard_by_bytes
 from tests.llm.conftest import prose
@@ -128,6 +131,33 @@ def test_shards_hold_equal_bytes(spark, odd_docs, no_docs):
     assert shard_by_bytes(no_docs.drop("size")).count() == 0
 
 
+ARTICLE = "<h1>The river rose</h1><p>Water came over the banks at night, and people left.</p><p>Nobody was hurt. The school stays closed, the mayor said.</p>"
+MENU = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>'
+
+
+@pytest.mark.parametrize("page", (
+    f'{MENU}<div id="inhalt">{ARTICLE}</div><footer>&copy; 2024 Gazette</footer>',
+    f"{MENU}<div>{ARTICLE}</div>",
+    f"<body>{MENU}{ARTICLE}</body>",
+    f'<header><a href=/>Gazette</a></header><div class="row"><div class="col-8">{ARTICLE}</div><div class="col-4"><ul><li><a href=x>More</a></li></ul></div></div>',
+    f'<table><tr><td><a href="/">Home</a> <a href="/n">News</a></td><td>{ARTICLE}</td></tr></table>',
+    f"{MENU}<section>{ARTICLE}</section><div class=comments><p>Nice one, thanks for this.</p></div>",
+))
+def test_articles_in_regions_without_a_telling_name(page):
+    """Pages written for this test, in layouts of their own."""
+    text = fit_main_text(labelled_pages()).text(page)
+    assert text == re.sub("<[^>]+>", "", ARTICLE.replace("</h1>", "\n").replace("</p><p>", "\n"))
+
+
+def test_time_grows_with_the_page():
+    """Made-up pages of tags that nothing closes."""
+    model = fit_main_text(labelled_pages()[:20])
+    for tag in ("<font>x ", "<div>x ", "<a ", "<p>x<b>"):
+        started = time.process_time()
+        model.text(tag * 30_000)
+        assert time.process_time() - started < 20
+
+
 def test_main_text_of_unseen_pages(spark):
     """Pages made up from regions; the tested page orders them otherwise."""
     box = lambda name, inside, label: f'<div class="{name}" data-content="{label}">{inside}</div>'
