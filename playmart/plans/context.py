@@ -24,10 +24,14 @@ class JobContext:
         self.spark = spark
         self.tables_dir = tables_dir
         self.warehouse = Warehouse.for_source(spark, tables_dir)
+        self._tables: dict[str, DataFrame] = {}
         _ensure_checkpoint_dir(spark, self.warehouse.path("_checkpoints"))
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        """An input table as it is when first asked for; its files are looked up once per run."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
 
     @cached_property
     def client_log(self) -> DataFrame:
