@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from playmart.operators.plays import song_window_counts_approx
 from playmart.plans import plays, users
 from playmart.plans.context import JobContext
 
@@ -28,6 +29,18 @@ def test_song_counts_estimate_within_five_percent(spark, data_dir):
         assert abs(e["ordr_cnt_approx"] - r["o"]) <= math.ceil(0.05 * r["o"])
 
 
+def test_song_sketches_grow_with_their_keys(spark):
+    """A song with few plays holds no full sketch; '' is a listener, null none."""
+    rows = [("S1", "", "o1"), ("S1", "7", None), ("S1", "7", None), ("S2", None, None)]
+    plays = spark.createDataFrame([(*r, "20260501") for r in rows], "songid string, uid string, order_id string, data_dt string")
+    counts = song_window_counts_approx(plays, "20260501")
+    assert sorted(map(tuple, counts.collect())) == [("S1", 3, 2, 1), ("S2", 1, 0, 0)]
+    step = counts._jdf.queryExecution().sparkPlan()
+    while step.children().nonEmpty():
+        assert step.output().size() < 20  # a sketch of fixed size takes hundreds of fields a song
+        step = step.children().head()
+
+
 def test_daily_users_estimate_within_two_percent(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     logins = JobContext(spark, tables).logins
